@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-_NULL_DOUBLE = F.lit(None).cast("double")
-
 
 def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,7 +21,7 @@ def col(c: ColumnLike) -> Column:
 
 def measured(c: ColumnLike) -> Column:
     """The value of a double column with NaN read as NULL."""
-    return F.nanvl(col(c), _NULL_DOUBLE)
+    return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
 def finite(c: ColumnLike) -> Column:

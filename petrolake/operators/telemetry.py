@@ -80,12 +80,9 @@ def hourly_aggregates() -> list[Column]:
 def hourly_stats(readings: DataFrame, late_after: _dt.timedelta = LATE_AFTER) -> DataFrame:
     """Per well and UTC hour of ``read_at``: counted, in-time readings and means.
 
-    Whether a reading is late depends only on its own copy, and the first copy
-    is in time whenever any copy is, so dropping late copies before the
-    de-duplication gives the same result as after it.
+    Copies are folded first, so lateness is judged on the counted copy.
     """
-    counted = first_copies(readings.where(~is_late(late_after)))
-    return hourly_stats_of(counted)
+    return hourly_stats_of(first_copies(readings).where(~is_late(late_after)))
 
 
 def hourly_stats_of(counted: DataFrame) -> DataFrame:
@@ -102,15 +99,19 @@ def hourly_stats_of(counted: DataFrame) -> DataFrame:
 
 
 def latest_state(readings: DataFrame) -> DataFrame:
-    """Per well the reading with the latest ``read_at``, ties to the larger id.
+    """Per well the counted reading with the latest ``read_at``, ties to the larger id.
 
-    Copies carry equal values, so no de-duplication is needed first.  The
-    ordering struct makes ``max`` pick read time first, then reading id.
+    The ordering struct makes ``max`` pick read time first, then reading id.
     """
+    return latest_state_of(first_copies(readings))
+
+
+def latest_state_of(counted: DataFrame) -> DataFrame:
+    """Latest reading per well of already de-duplicated readings."""
     latest = F.max(
         F.struct("read_at", "reading_id", "pressure_bar", "temperature_c", "stroke_rate_spm")
     ).alias("s")
-    return readings.groupBy("well_id").agg(latest).select(
+    return counted.groupBy("well_id").agg(latest).select(
         "well_id", "s.reading_id", "s.read_at", "s.pressure_bar", "s.temperature_c", "s.stroke_rate_spm"
     )
 

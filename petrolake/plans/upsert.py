@@ -11,7 +11,6 @@ so a well re-delivered many times is folded before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from petrolake.functions import kpi, quality
 from petrolake.operators.dedup import latest_per_key
 from petrolake.schemas import LANDING_COLUMNS
 from petrolake.session import shared_dir
-from petrolake.sources.tables import read_table, write_table
+from petrolake.sources.tables import read_table, table_exists, write_table
 
 CURRENT_COLUMNS = LANDING_COLUMNS + ["is_anomalous", "productivity_index"]
 _ORDER = ["landed_at", "landing_file"] + [c for c in CURRENT_COLUMNS if c not in ("landed_at", "landing_file", "well_id")]
@@ -54,10 +53,7 @@ def upsert_silver(
     the table is replaced, so the write no longer depends on the files it
     replaces.
     """
-    try:
-        current = read_table(spark, silver_uri, fmt)
-    except AnalysisException:
-        current = None
+    current = read_table(spark, silver_uri, fmt) if table_exists(spark, silver_uri) else None
     merged = merge_current(current, valid_delivery_rows(deliveries, healthy))
     if current is not None:
         shared_dir(spark)

@@ -39,6 +39,14 @@ def read_table(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(uri)
 
 
+def table_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether anything is stored at ``uri`` (checked with the Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
 def _normalise(uri: str) -> str:
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
@@ -61,3 +69,23 @@ def write_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:
     if reads_from(df, uri):
         raise UnsafeOverwrite(f"refusing to overwrite {uri}: the rows are read from it")
     df.write.format(fmt).mode("overwrite").save(uri)
+
+
+def upsert_by_key(spark: SparkSession, updates: DataFrame, uri: str, keys: list[str], fmt: str = "parquet") -> None:
+    """Replace the rows of ``keys`` present in ``updates``, insert the others.
+
+    Stored rows without an update pass through.  The merged rows are
+    checkpointed to the shared checkpoint folder first, so replacing the table
+    does not pull the ground from under its own input.  Upserting the same
+    updates twice leaves the same table.
+    """
+    from petrolake.session import shared_dir
+
+    if not table_exists(spark, uri):
+        write_table(updates, uri, fmt)
+        return
+    current = read_table(spark, uri, fmt)
+    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.unionByName(updates.select(*current.columns))
+    shared_dir(spark)
+    write_table(merged.checkpoint(eager=True), uri, fmt)
