@@ -82,7 +82,7 @@ def telemetry_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = f"{root}/hourly_stats"
     for _ in range(2):
         run_to_end(tstream.start_hourly_stats(spark, bronze, stats, f"{root}/stats_checkpoint"))
-    return spark.read.parquet(stats)
+    return tstream.read_hourly_stats(spark, stats)
 
 
 def telemetry_pressure_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,11 @@ def read_bronze_readings(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.schema(BRONZE_READING_SCHEMA).parquet(bronze_path).select(*BRONZE_READING_COLUMNS)
 
 
+def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
+    """The hourly statistics table with its declared columns."""
+    return spark.read.parquet(stats_path).select(*STATS_COLUMNS)
+
+
 def bronze_reading_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New bronze reading files as a stream."""
     return file_stream(spark, bronze_path, BRONZE_READING_SCHEMA, None, max_files_per_trigger)
@@ -101,18 +106,24 @@ def start_late_readings(
     checkpoint: str,
     late_after: _dt.timedelta = tel.LATE_AFTER,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append readings that arrived more than ``late_after`` after they were taken."""
-    late = tel.late_rows(bronze_reading_stream(spark, bronze_path), late_after)
+    late = tel.late_rows(bronze_reading_stream(spark, bronze_path, max_files_per_trigger), late_after)
     writer = late.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", late_path)
     return _trigger(writer, available_now).start()
 
 
 def start_quarantine(
-    spark: SparkSession, bronze_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    bronze_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append readings whose pressure fails the positive-pressure rule."""
-    rejected = bronze_reading_stream(spark, bronze_path).where(~tel.pressure_valid()).select(*READING_COLUMNS)
+    rejected = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.pressure_valid()).select(*READING_COLUMNS)
     writer = (
         rejected.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -121,25 +132,36 @@ def start_quarantine(
     return _trigger(writer, available_now).start()
 
 
-def _upserting(spark: SparkSession, table_path: str, keys: list[str]):
+STATS_DAY = "window_day"
+STATS_COLUMNS = ["well_id", "window_start", "readings", "avg_pressure_bar", "avg_temperature_c", "avg_stroke_rate_spm"]
+
+
+def _upserting(table_path: str, keys: list[str], partition_by: str | None = None):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table_path, keys)
+        if partition_by == STATS_DAY:
+            batch = batch.withColumn(STATS_DAY, utc_day("window_start"))
+        upsert_by_key(batch.sparkSession, batch, table_path, keys, partition_by=partition_by)
 
     return each_batch
 
 
 def start_latest_state(
-    spark: SparkSession, bronze_path: str, state_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    bronze_path: str,
+    state_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest reading per well, upserting changed wells each batch.
 
     The aggregation state holds one row per well, so it is bounded by the
     number of wells, not by the number of readings.
     """
-    latest = tel.latest_state_of(bronze_reading_stream(spark, bronze_path))
+    latest = tel.latest_state_of(bronze_reading_stream(spark, bronze_path, max_files_per_trigger))
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_upserting(spark, state_path, ["well_id"]))
+        .foreachBatch(_upserting(state_path, ["well_id"]))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
@@ -153,21 +175,25 @@ def start_hourly_stats(
     late_after: _dt.timedelta = tel.LATE_AFTER,
     state_retention: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep per-well hourly statistics of in-time readings, upserting changed hours.
 
+    The statistics table is partitioned by the UTC day of the hour, and each
+    micro-batch rewrites only the days it changed.
+
     ``state_retention`` (for example ``"26 hours"``) sets a watermark on
     ``read_at`` so finished hours leave the aggregation state.  It is off by
     default: it is exact only when no reading carries a ``read_at`` later
     than its own arrival.
     """
-    readings = bronze_reading_stream(spark, bronze_path).where(~tel.is_late(late_after))
+    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.is_late(late_after))
     if state_retention:
         readings = readings.withWatermark("read_at", state_retention)
     stats = tel.hourly_stats_of(readings)
     writer = (
         stats.writeStream.outputMode("update")
-        .foreachBatch(_upserting(spark, stats_path, ["well_id", "window_start"]))
+        .foreachBatch(_upserting(stats_path, ["well_id", "window_start"], STATS_DAY))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
