@@ -9,8 +9,8 @@ from petrolake.functions.numeric import ColumnLike, col, finite, is_true, safe_d
 
 PI_SCALE = 100.0
 HEALTHY_LABEL = "NONE"
-# The healthy label as the original pipeline compared it (a case mismatch that
-# flags every generated well); kept to reproduce that flag on request.
+# A second spelling of the healthy label; comparing with it reproduces flags
+# of tables that spelled it this way (it flags every NONE well).
 LEGACY_HEALTHY_LABEL = "None"
 
 

@@ -53,7 +53,7 @@ def labelled_wells(landing: DataFrame) -> DataFrame:
     return wells.where("_complete").withColumn("label", label)
 
 
-def fit(landing: DataFrame, seed: int = 7, trees: int = 64, depth: int = 6) -> PipelineModel:
+def fit(landing: DataFrame, seed: int = 7, trees: int = 32, depth: int = 5) -> PipelineModel:
     """Train the classifier on labelled current wells.
 
     The training rows are persisted for the fit (each tree level rescans

@@ -65,7 +65,10 @@ def flag_anomalous(
 
 
 def flag_anomalous_both(df: DataFrame) -> DataFrame:
-    """The corrected flag and, beside it, the flag as the original job computed it."""
+    """``is_anomalous`` against label NONE and ``is_anomalous_reference`` against label None.
+
+    The second reproduces flags of tables that spelled the healthy label None.
+    """
     return df.select(
         "*",
         kpi.is_anomalous("failure_type", kpi.HEALTHY_LABEL).alias("is_anomalous"),

@@ -2,7 +2,8 @@
 
 The streaming jobs in :mod:`petrolake.streaming.telemetry` keep the same
 results up to date as readings arrive; these functions compute them over a
-whole readings table and serve as the batch path and the exact reference.
+whole readings table and serve as the batch path and as the exact answer
+the streams are tested against.
 
 A re-sent message repeats ``reading_id`` with equal values and a later
 ``arrived_at``; it counts once, as its earliest copy.  A reading is late when

@@ -62,7 +62,7 @@ def pressure_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing rows with the corrected and the original anomaly flag."""
+    """Landing rows with the anomaly flag for label NONE and for label None."""
     return quality.flag_anomalous_both(_landing(spark, data_dir))
 
 

@@ -94,8 +94,13 @@ def upsert_by_key(
     from petrolake.session import shared_dir
 
     writer_parts = [partition_by] if partition_by else []
+
+    def packed(df: DataFrame) -> DataFrame:
+        # Few files per partition value; adaptive execution splits a hot one.
+        return df.hint("rebalance", partition_by) if partition_by else df
+
     if not table_exists(spark, uri):
-        updates.write.format(fmt).mode("overwrite").partitionBy(*writer_parts).save(uri)
+        packed(updates).write.format(fmt).mode("overwrite").partitionBy(*writer_parts).save(uri)
         return
     current = read_table(spark, uri, fmt)
     if partition_by:
@@ -106,7 +111,7 @@ def upsert_by_key(
     kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
     merged = kept.unionByName(updates.select(*current.columns))
     shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = packed(merged).checkpoint(eager=True)
     writer = merged.write.format(fmt).mode("overwrite").partitionBy(*writer_parts)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -60,7 +60,9 @@ def append_new_readings(spark: SparkSession, batch: DataFrame, bronze_path: str)
         else:
             fresh = counted
         out = fresh.select(*READING_COLUMNS, F.current_timestamp().alias(INGESTED_AT), READ_DAY)
-        out.write.mode("append").partitionBy(READ_DAY).parquet(bronze_path)
+        # Rebalance on the day so each day lands in few files; adaptive
+        # execution still splits a day that holds a large share of the batch.
+        out.hint("rebalance", READ_DAY).write.mode("append").partitionBy(READ_DAY).parquet(bronze_path)
     finally:
         counted.unpersist()
 

@@ -67,7 +67,7 @@ def test_pi_is_null_for_zero_pressure_and_never_nan(wells):
     assert all(v is None or math.isfinite(v) for v in pi.values())
 
 
-def test_anomaly_flags_corrected_and_original(wells):
+def test_anomaly_flags_for_both_labels(wells):
     flags = {r["well_id"]: (r["is_anomalous"], r["is_anomalous_reference"])
              for r in quality.flag_anomalous_both(kpis.to_silver(wells).drop("is_anomalous")).collect()}
     assert flags == {
