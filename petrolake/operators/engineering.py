@@ -132,7 +132,12 @@ def forecast_designs(designs: DataFrame) -> DataFrame:
     screen-out cut and label, in that order; NaN inputs are read as NULL.
     The measured permeability is used.
     """
-    forecast = (
+    return add_forecast(designs).select(*FORECAST_COLUMNS)
+
+
+def add_forecast(designs: DataFrame) -> DataFrame:
+    """Designs with every forecast column added; the design columns stay."""
+    return (
         designs.transform(estimate_pressure)
         .transform(add_stage_count)
         .transform(add_proppant_intensity)
@@ -144,7 +149,6 @@ def forecast_designs(designs: DataFrame) -> DataFrame:
         .transform(label_screenouts)
         .transform(fill_failure_type)
     )
-    return forecast.select(*FORECAST_COLUMNS)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -133,3 +133,24 @@ def daily_distinct_wells(readings: DataFrame, rsd: float = DISTINCT_RSD) -> Data
         F.count(F.lit(1)).alias("_rows"),
     )
     return per_day.select("day", F.least(F.col("_est"), F.col("_rows")).cast("long").alias("wells"))
+
+
+def daily_fault_share(readings: DataFrame) -> DataFrame:
+    """Per well and UTC day of counted readings: readings, faulty ones and their share.
+
+    A reading is faulty when its pressure is missing, NaN or not above zero
+    (the sensor fault code included).  Partial aggregation folds each task's
+    rows per well-day before the shuffle, so a chatty well costs no more.
+    """
+    counted = first_copies(readings)
+    grouped = counted.groupBy("well_id", utc_day("read_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(~pressure_valid()).alias("fault_readings"),
+    )
+    return grouped.select(
+        "well_id",
+        "day",
+        "readings",
+        "fault_readings",
+        (F.col("fault_readings") / F.col("readings")).alias("fault_share"),
+    )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from petrolake.operators import engineering as eng
 from petrolake.operators import kpis
 from petrolake.operators.fit import permeability_fit as fit_permeability
-from petrolake.plans.tables import load_designs
+from petrolake.operators.forecast import forecast_error
+from petrolake.plans.tables import landing_path, load_designs
 from petrolake.schemas import DESIGN_COLUMNS
 from petrolake.session import work_dir
-from petrolake.sources.landing import write_landing
+from petrolake.sources.landing import read_landing, write_landing
 
 
 def _designs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +125,8 @@ def design_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def permeability_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares calibration of the permeability-porosity relation."""
     return fit_permeability(_designs(spark, data_dir))
+
+
+def design_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: forecast rate of its latest design against its latest delivered rate."""
+    return forecast_error(_designs(spark, data_dir), read_landing(spark, landing_path(data_dir)))

@@ -93,3 +93,8 @@ def telemetry_pressure_median_approx(spark: SparkSession, data_dir: str) -> Data
 def telemetry_distinct_wells_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct reporting wells per day."""
     return tel.daily_distinct_wells(load_readings(spark, data_dir))
+
+
+def telemetry_fault_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and day: counted readings, faulty readings and their share."""
+    return tel.daily_fault_share(load_readings(spark, data_dir))
