@@ -14,7 +14,7 @@ from petrolake.schemas import DESIGN_SCHEMA, LANDING_SCHEMA
 
 NAN = float("nan")
 
-# (well_id, porosity, reservoir_pressure, initial rate, failure_type)
+# Made-up well rows for the test: (well_id, porosity, reservoir_pressure, initial rate, failure_type)
 SILVER_CASES = [
     ("w01", 0.12, 400.0, 600.0, "NONE"),
     ("w02", 0.0, 400.0, 600.0, "NONE"),
@@ -117,7 +117,7 @@ def test_quarantine_reasons(wells):
                    "w08": "pressure", "w09": "pressure", "w10": "pressure"}
 
 
-# (id, permeability, tvd_depth, lateral_length, stage_spacing, proppant_per_stage)
+# Made-up completion designs for the test: (id, permeability, tvd_depth, lateral_length, stage_spacing, proppant_per_stage)
 DESIGN_CASES = [
     ("f1", 1.0, 3000.0, 2500.0, 75.0, 200.0),
     ("f2", 0.04, 3000.0, 2000.0, 75.0, 360.0),
