@@ -16,8 +16,10 @@ first-arrived copy, however the stream is cut into batches and restarted:
 Derived streams read the bronze folder as a file stream (each bronze file
 holds distinct, first-arrived readings) and keep their own tables:
 late readings and rejected readings are appended through the exactly-once
-file sink; the current state per well and the hourly statistics are
-streaming aggregations whose changed rows are upserted by key.
+file sink; the current state per well is a streaming aggregation (state
+bounded by the number of wells) whose changed rows are upserted by key; the
+hourly statistics add each batch's per-hour sums into a day-partitioned
+table, exactly once per batch.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from petrolake.functions.timeparts import utc_day
+from petrolake.functions.numeric import measured
+from petrolake.functions.timeparts import utc_day, utc_hour_start
 from petrolake.operators import telemetry as tel
 from petrolake.schemas import INGESTED_AT, READING_COLUMNS, READING_SCHEMA
+from petrolake.session import shared_dir
 from petrolake.sources.tables import table_exists, upsert_by_key
 from petrolake.streaming.files import file_stream
 
@@ -92,8 +96,16 @@ def read_bronze_readings(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 
 def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    """The hourly statistics table with its declared columns."""
-    return spark.read.parquet(stats_path).select(*STATS_COLUMNS)
+    """Hourly statistics: reading count and the mean of each measure (NULL over no values)."""
+    stored = spark.read.parquet(stats_path)
+    return stored.select(
+        "well_id",
+        "window_start",
+        "readings",
+        F.try_divide(F.col("pressure_sum"), F.col("pressure_n")).alias("avg_pressure_bar"),
+        F.try_divide(F.col("temperature_sum"), F.col("temperature_n")).alias("avg_temperature_c"),
+        F.try_divide(F.col("stroke_sum"), F.col("stroke_n")).alias("avg_stroke_rate_spm"),
+    )
 
 
 def bronze_reading_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,14 +147,11 @@ def start_quarantine(
 
 
 STATS_DAY = "window_day"
-STATS_COLUMNS = ["well_id", "window_start", "readings", "avg_pressure_bar", "avg_temperature_c", "avg_stroke_rate_spm"]
 
 
-def _upserting(table_path: str, keys: list[str], partition_by: str | None = None):
+def _upserting(table_path: str, keys: list[str]):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if partition_by == STATS_DAY:
-            batch = batch.withColumn(STATS_DAY, utc_day("window_start"))
-        upsert_by_key(batch.sparkSession, batch, table_path, keys, partition_by=partition_by)
+        upsert_by_key(batch.sparkSession, batch, table_path, keys)
 
     return each_batch
 
@@ -169,33 +178,85 @@ def start_latest_state(
     return _trigger(writer, available_now).start()
 
 
+HOUR_KEYS = ["well_id", "window_start"]
+# Mergeable per-hour sums: adding two of them gives the sums of the union.
+HOUR_SUMS = ["readings", "pressure_sum", "pressure_n", "temperature_sum", "temperature_n", "stroke_sum", "stroke_n"]
+APPLIED_BATCH = "applied_batch"
+
+
+def hourly_partials(counted: DataFrame) -> DataFrame:
+    """Per well and UTC hour: reading count and sums and counts of each measure."""
+    pressure = F.when(tel.pressure_valid(), F.col("pressure_bar"))
+    temperature, stroke = measured("temperature_c"), measured("stroke_rate_spm")
+    return counted.groupBy("well_id", utc_hour_start("read_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(pressure).alias("pressure_sum"),
+        F.count(pressure).alias("pressure_n"),
+        F.sum(temperature).alias("temperature_sum"),
+        F.count(temperature).alias("temperature_n"),
+        F.sum(stroke).alias("stroke_sum"),
+        F.count(stroke).alias("stroke_n"),
+    )
+
+
+def merge_hourly(spark: SparkSession, partials: DataFrame, stats_path: str, batch_id: int) -> None:
+    """Add one micro-batch's hourly sums into the statistics table, exactly once.
+
+    Only the days the batch touches are read and rewritten.  Every stored row
+    records the last batch added into it; when a batch is replayed after a
+    failure, rows that already carry it are skipped, so no reading counts twice.
+    """
+    tagged = partials.withColumn(STATS_DAY, utc_day("window_start")).withColumn(APPLIED_BATCH, F.lit(batch_id))
+    if not table_exists(spark, stats_path):
+        tagged.hint("rebalance", STATS_DAY).write.partitionBy(STATS_DAY).parquet(stats_path)
+        return
+    tagged = tagged.persist()
+    try:
+        # The days of one micro-batch: a short list that becomes a partition filter.
+        days = [r[0] for r in tagged.select(STATS_DAY).distinct().collect()]
+        stored = spark.read.parquet(stats_path).where(F.col(STATS_DAY).isin(days))
+        done = stored.where(F.col(APPLIED_BATCH) >= F.lit(batch_id)).select(*HOUR_KEYS)
+        fresh = tagged.join(done, HOUR_KEYS, "left_anti")
+        old, new = stored.alias("old"), fresh.alias("new")
+        merged = old.join(new, HOUR_KEYS, "full_outer").select(
+            *HOUR_KEYS,
+            *[(F.coalesce(F.col(f"old.{c}"), F.lit(0)) + F.coalesce(F.col(f"new.{c}"), F.lit(0))).alias(c)
+              if c.endswith("_n") or c == "readings" else
+              F.when(F.col(f"old.{c}").isNull(), F.col(f"new.{c}"))
+              .when(F.col(f"new.{c}").isNull(), F.col(f"old.{c}"))
+              .otherwise(F.col(f"old.{c}") + F.col(f"new.{c}")).alias(c)
+              for c in HOUR_SUMS],
+            F.coalesce(F.col(f"new.{STATS_DAY}"), F.col(f"old.{STATS_DAY}")).alias(STATS_DAY),
+            F.coalesce(F.col(f"new.{APPLIED_BATCH}"), F.col(f"old.{APPLIED_BATCH}")).alias(APPLIED_BATCH),
+        )
+        shared_dir(spark)
+        merged = merged.hint("rebalance", STATS_DAY).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(STATS_DAY).parquet(stats_path))
+    finally:
+        tagged.unpersist()
+
+
 def start_hourly_stats(
     spark: SparkSession,
     bronze_path: str,
     stats_path: str,
     checkpoint: str,
     late_after: _dt.timedelta = tel.LATE_AFTER,
-    state_retention: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-well hourly statistics of in-time readings, upserting changed hours.
-
-    The statistics table is partitioned by the UTC day of the hour, and each
-    micro-batch rewrites only the days it changed.
+    """Keep per-well hourly statistics of in-time readings.
 
-    ``state_retention`` (for example ``"26 hours"``) sets a watermark on
-    ``read_at`` so finished hours leave the aggregation state.  It is off by
-    default: it is exact only when no reading carries a ``read_at`` later
-    than its own arrival.
+    Each micro-batch of new bronze readings is folded into per-hour sums and
+    added into the statistics table, which is partitioned by UTC day; only
+    the days a batch touches are rewritten.  The stream itself keeps no
+    aggregation state, so nothing grows with the number of hours seen.
     """
     readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.is_late(late_after))
-    if state_retention:
-        readings = readings.withWatermark("read_at", state_retention)
-    stats = tel.hourly_stats_of(readings)
-    writer = (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(_upserting(stats_path, ["well_id", "window_start"], STATS_DAY))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_hourly(batch.sparkSession, hourly_partials(batch), stats_path, batch_id)
+
+    writer = readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -126,3 +126,15 @@ def test_incremental_state_updates(spark, odd, tmp_path_factory):
     assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats(raw)))
     got = compare.rows_of_spark(spark.read.parquet(f"{root}/state").select(*tel.STATE_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.latest_state(raw)))
+
+
+def test_hourly_merge_replay_counts_once(spark, odd, scratch):
+    counted = tel.first_copies(_raw(spark, odd)).where(~tel.is_late())
+    first, second = counted.where(F.col("reading_id") % 2 == 0), counted.where(F.col("reading_id") % 2 == 1)
+    path = f"{scratch}/stats"
+    tstream.merge_hourly(spark, tstream.hourly_partials(first), path, 0)
+    tstream.merge_hourly(spark, tstream.hourly_partials(second), path, 1)
+    tstream.merge_hourly(spark, tstream.hourly_partials(second), path, 1)
+    tstream.merge_hourly(spark, tstream.hourly_partials(first), path, 0)
+    got = compare.rows_of_spark(tstream.read_hourly_stats(spark, path))
+    assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats_of(counted)))
