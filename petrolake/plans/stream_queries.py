@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petrolake.operators import telemetry as tel
-from petrolake.plans.tables import LANDING, READINGS, load_readings
+from petrolake.plans.tables import LANDING, READINGS, load_readings, table_path
 from petrolake.session import work_dir
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
-from petrolake.streaming.files import run_to_end
+from petrolake.streaming.files import run_to_end, stream_location
 
 
-def _file(name: str) -> str:
-    return f"{name}.parquet"
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    return stream_location(spark, table_path(data_dir, name))
 
 
 def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,16 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "landing_stream")
     bronze, checkpoint = f"{root}/bronze", f"{root}/checkpoint"
     for _ in range(2):
-        run_to_end(landing_stream.start_landing_ingest(spark, data_dir, bronze, checkpoint, _file(LANDING)))
+        folder, pattern = _source(spark, data_dir, LANDING)
+        run_to_end(landing_stream.start_landing_ingest(spark, folder, bronze, checkpoint, pattern))
     return spark.read.parquet(bronze)
 
 
 def _ingest_readings(spark: SparkSession, data_dir: str, root: str) -> str:
     bronze, checkpoint = f"{root}/bronze_readings", f"{root}/ingest_checkpoint"
     for _ in range(2):
-        run_to_end(tstream.start_readings_ingest(spark, data_dir, bronze, checkpoint, _file(READINGS)))
+        folder, pattern = _source(spark, data_dir, READINGS)
+        run_to_end(tstream.start_readings_ingest(spark, folder, bronze, checkpoint, pattern))
     return bronze
 
 

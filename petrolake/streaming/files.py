@@ -29,6 +29,20 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file-name pattern to stream a table stored as one file or a folder.
+
+    A folder is streamed whole (its Parquet files); a single file is streamed
+    from its parent folder, filtered to its own name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return str(hpath.getParent().toString()), hpath.getName()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

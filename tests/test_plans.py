@@ -41,3 +41,18 @@ def test_engineering_forecast_is_one_stage(spark, odd):
 def test_no_python_in_query_plans(spark, odd, name):
     plan = _plan(query(name)(spark, odd))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_bronze_and_silver_jobs_do_not_shuffle(spark, odd):
+    from petrolake.plans import jobs
+
+    bronze = jobs.bronze_rows(spark, f"{odd}/well_landing.parquet")
+    assert "Exchange" not in _plan(bronze)
+    assert "Exchange" not in _plan(jobs.silver_rows(bronze))
+
+
+def test_summaries_aggregate_partially_before_the_shuffle(spark, odd):
+    plan = _plan(query("field_health_summary")(spark, odd))
+    assert plan.count("HashAggregate") >= 2 and "partial_" in plan
+    plan = _plan(query("landing_quality_report")(spark, odd))
+    assert "partial_" in plan and "SortAggregate" not in plan
