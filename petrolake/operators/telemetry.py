@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrolake.functions.numeric import is_true, measured
@@ -154,3 +154,26 @@ def daily_fault_share(readings: DataFrame) -> DataFrame:
         "fault_readings",
         (F.col("fault_readings") / F.col("readings")).alias("fault_share"),
     )
+
+
+def daily_pressure_trend(readings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Per well and reporting day: median pressure, the previous reporting day's, and the change.
+
+    The window runs over the daily aggregate, one row per well and day, so a
+    well's partition holds at most one row per calendar day however many
+    readings it sends.  The first reporting day of a well has NULL previous
+    values.
+    """
+    daily = daily_pressure_median(readings, accuracy)
+    by_well = Window.partitionBy("well_id").orderBy("day")
+    previous = daily.select(
+        "well_id",
+        "day",
+        "n",
+        "median_pressure_bar",
+        F.lag("day").over(by_well).alias("previous_day"),
+        F.lag("median_pressure_bar").over(by_well).alias("previous_median_pressure_bar"),
+    )
+    return previous.withColumn(
+        "median_change_bar", F.col("median_pressure_bar") - F.col("previous_median_pressure_bar")
+    )

@@ -100,3 +100,8 @@ def telemetry_distinct_wells_approx(spark: SparkSession, data_dir: str) -> DataF
 def telemetry_fault_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well and day: counted readings, faulty readings and their share."""
     return tel.daily_fault_share(load_readings(spark, data_dir))
+
+
+def telemetry_pressure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and reporting day: approximate median pressure and its change since the previous day."""
+    return tel.daily_pressure_trend(load_readings(spark, data_dir))

@@ -108,3 +108,24 @@ def test_fit_with_one_porosity_is_null(spark):
     assert r["n"] == 3 and r["slope"] is None and r["intercept"] is None and r["r2"] is None
     r = permeability_fit(_fit_input(spark, [])).first()
     assert r["n"] == 0 and r["slope"] is None
+
+
+def test_pressure_trend_links_consecutive_reporting_days(spark, odd):
+    raw = spark.read.parquet(f"{odd}/well_readings.parquet")
+    daily = {(r["well_id"], r["day"]): r["median_pressure_bar"] for r in tel.daily_pressure_median(raw).collect()}
+    days_of = defaultdict(list)
+    for well, day in daily:
+        days_of[well].append(day)
+    rows = tel.daily_pressure_trend(raw).collect()
+    assert len(rows) == len(daily)
+    for r in rows:
+        days = sorted(days_of[r["well_id"]])
+        i = days.index(r["day"])
+        assert r["median_pressure_bar"] == daily[(r["well_id"], r["day"])]
+        if i == 0:
+            assert r["previous_day"] is None and r["median_change_bar"] is None
+        else:
+            assert r["previous_day"] == days[i - 1]
+            prev = daily[(r["well_id"], days[i - 1])]
+            assert r["previous_median_pressure_bar"] == prev
+            assert r["median_change_bar"] == pytest.approx(r["median_pressure_bar"] - prev)
