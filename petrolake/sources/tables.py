@@ -69,50 +69,3 @@ def write_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:
     if reads_from(df, uri):
         raise UnsafeOverwrite(f"refusing to overwrite {uri}: the rows are read from it")
     df.write.format(fmt).mode("overwrite").save(uri)
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    uri: str,
-    keys: list[str],
-    fmt: str = "parquet",
-    partition_by: str | None = None,
-) -> None:
-    """Replace the rows of ``keys`` present in ``updates``, insert the others.
-
-    Stored rows without an update pass through; upserting the same updates
-    twice leaves the same table.  With ``partition_by`` (a column implied by
-    the keys) the table is partitioned on it and only the partitions that
-    ``updates`` touches are read and rewritten, so the cost of an upsert
-    follows the size of the update, not of the table.  The merged rows are
-    checkpointed to the shared checkpoint folder first, so replacing stored
-    files does not pull the ground from under the job's own input.
-    """
-    from pyspark.sql import functions as F
-
-    from petrolake.session import shared_dir
-
-    writer_parts = [partition_by] if partition_by else []
-
-    def packed(df: DataFrame) -> DataFrame:
-        # Few files per partition value; adaptive execution splits a hot one.
-        return df.hint("rebalance", partition_by) if partition_by else df
-
-    if not table_exists(spark, uri):
-        packed(updates).write.format(fmt).mode("overwrite").partitionBy(*writer_parts).save(uri)
-        return
-    current = read_table(spark, uri, fmt)
-    if partition_by:
-        # The partitions one update touches: a short list of values that
-        # becomes a partition filter on the stored table.
-        touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-        current = current.where(F.col(partition_by).isin(touched))
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    shared_dir(spark)
-    merged = packed(merged).checkpoint(eager=True)
-    writer = merged.write.format(fmt).mode("overwrite").partitionBy(*writer_parts)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(uri)

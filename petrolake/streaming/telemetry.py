@@ -16,10 +16,10 @@ first-arrived copy, however the stream is cut into batches and restarted:
 Derived streams read the bronze folder as a file stream (each bronze file
 holds distinct, first-arrived readings) and keep their own tables:
 late readings and rejected readings are appended through the exactly-once
-file sink; the current state per well is a streaming aggregation (state
-bounded by the number of wells) whose changed rows are upserted by key; the
-hourly statistics add each batch's per-hour sums into a day-partitioned
-table, exactly once per batch.
+file sink; each batch's latest reading per well is folded into the
+current-state table (a maximum, so replays change nothing); the hourly
+statistics add each batch's per-hour sums into a day-partitioned table,
+exactly once per batch.  None of these streams keeps aggregation state.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from petrolake.functions.timeparts import utc_day, utc_hour_start
 from petrolake.operators import telemetry as tel
 from petrolake.schemas import INGESTED_AT, READING_COLUMNS, READING_SCHEMA
 from petrolake.session import shared_dir
-from petrolake.sources.tables import table_exists, upsert_by_key
+from petrolake.sources.tables import table_exists
 from petrolake.streaming.files import file_stream
 
 READ_DAY = "read_day"
@@ -149,11 +149,21 @@ def start_quarantine(
 STATS_DAY = "window_day"
 
 
-def _upserting(table_path: str, keys: list[str]):
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, table_path, keys)
+def merge_latest(spark: SparkSession, latest: DataFrame, state_path: str) -> None:
+    """Fold per-well latest readings into the current-state table.
 
-    return each_batch
+    "Latest" is a maximum over ``(read_at, reading_id)``, so merging the same
+    batch twice, or batches in any order, leaves the same table: a replayed
+    micro-batch changes nothing.  The merged rows are checkpointed before the
+    table is replaced.
+    """
+    if not table_exists(spark, state_path):
+        latest.write.parquet(state_path)
+        return
+    current = spark.read.parquet(state_path).select(*tel.STATE_COLUMNS)
+    merged = tel.latest_state_of(current.unionByName(latest.select(*tel.STATE_COLUMNS)))
+    shared_dir(spark)
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(state_path)
 
 
 def start_latest_state(
@@ -164,17 +174,18 @@ def start_latest_state(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the latest reading per well, upserting changed wells each batch.
+    """Keep the latest reading per well as new bronze readings arrive.
 
-    The aggregation state holds one row per well, so it is bounded by the
-    number of wells, not by the number of readings.
+    Each micro-batch is reduced to one row per well and folded into the
+    current-state table, whose size is bounded by the number of wells; the
+    stream keeps no aggregation state of its own.
     """
-    latest = tel.latest_state_of(bronze_reading_stream(spark, bronze_path, max_files_per_trigger))
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_upserting(state_path, ["well_id"]))
-        .option("checkpointLocation", checkpoint)
-    )
+    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.sparkSession, tel.latest_state_of(batch), state_path)
+
+    writer = readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

@@ -138,3 +138,13 @@ def test_hourly_merge_replay_counts_once(spark, odd, scratch):
     tstream.merge_hourly(spark, tstream.hourly_partials(first), path, 0)
     got = compare.rows_of_spark(tstream.read_hourly_stats(spark, path))
     assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats_of(counted)))
+
+
+def test_latest_merge_is_idempotent_and_order_free(spark, odd, scratch):
+    counted = tel.first_copies(_raw(spark, odd))
+    first, second = counted.where(F.col("reading_id") % 3 == 0), counted.where(F.col("reading_id") % 3 != 0)
+    path = f"{scratch}/state"
+    for part in (second, first, second, first):
+        tstream.merge_latest(spark, tel.latest_state_of(part), path)
+    got = compare.rows_of_spark(spark.read.parquet(path).select(*tel.STATE_COLUMNS))
+    assert not compare.diff(got, compare.rows_of_spark(tel.latest_state_of(counted)))
