@@ -148,3 +148,45 @@ def test_latest_merge_is_idempotent_and_order_free(spark, odd, scratch):
         tstream.merge_latest(spark, tel.latest_state_of(part), path)
     got = compare.rows_of_spark(spark.read.parquet(path).select(*tel.STATE_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.latest_state_of(counted)))
+
+
+class _CrashOnce:
+    """Runs the wrapped batch function, then fails the first call (a crash before the commit)."""
+
+    def __init__(self, inner):
+        self.inner, self.crashed = inner, False
+
+    def __call__(self, *args):
+        self.inner(*args)
+        if not self.crashed:
+            self.crashed = True
+            raise RuntimeError("simulated crash after the write, before the batch commit")
+
+
+def test_ingest_survives_a_crash_after_writing(spark, odd, scratch, monkeypatch):
+    source = f"{scratch}/readings"
+    _split(pq.read_table(f"{odd}/well_readings.parquet"), "arrived_at", 3, source, first=3)
+    bronze, ck = f"{scratch}/bronze", f"{scratch}/ck"
+    crashing = _CrashOnce(tstream.append_new_readings)
+    monkeypatch.setattr(tstream, "append_new_readings", crashing)
+    with pytest.raises(Exception):
+        run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1))
+    assert crashing.crashed
+    monkeypatch.setattr(tstream, "append_new_readings", crashing.inner)
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1))
+    got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
+    assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, odd))))
+
+
+def test_hourly_stats_survive_a_crash_after_writing(spark, odd, streamed_readings, scratch, monkeypatch):
+    _, bronze = streamed_readings
+    stats, ck = f"{scratch}/stats", f"{scratch}/ck"
+    crashing = _CrashOnce(tstream.merge_hourly)
+    monkeypatch.setattr(tstream, "merge_hourly", crashing)
+    files = sum(len(fs) for _, _, fs in os.walk(bronze))
+    with pytest.raises(Exception):
+        run_to_end(tstream.start_hourly_stats(spark, bronze, stats, ck, max_files_per_trigger=max(1, files // 3)))
+    monkeypatch.setattr(tstream, "merge_hourly", crashing.inner)
+    run_to_end(tstream.start_hourly_stats(spark, bronze, stats, ck, max_files_per_trigger=max(1, files // 3)))
+    got = compare.rows_of_spark(tstream.read_hourly_stats(spark, stats))
+    assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats(_raw(spark, odd))))
