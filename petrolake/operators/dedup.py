@@ -1,9 +1,11 @@
 """De-duplication: exact repeats, latest row per key, first copy per key.
 
-All three are hash aggregations with partial (map-side) aggregation, so a
-key holding a large share of the rows is folded inside each task before the
-shuffle instead of being collected whole into one task, as a window with
-``row_number`` would.
+All three are aggregations with a partial (map-side) step, so a key holding
+a large share of the rows is folded inside each task before the shuffle
+instead of being collected whole into one task, as a window with
+``row_number`` would.  ``distinct`` runs as a hash aggregation; picking a row
+by ``max_by``/``min_by`` carries a struct buffer and runs sort-based, which
+spills gracefully.
 """
 
 from __future__ import annotations

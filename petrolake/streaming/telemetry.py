@@ -5,7 +5,8 @@ bronze readings table that holds each ``reading_id`` exactly once, as its
 first-arrived copy, however the stream is cut into batches and restarted:
 
 1. inside a micro-batch, copies of one reading fold to the earliest
-   ``arrived_at`` (a hash aggregation with map-side partial aggregation);
+   ``arrived_at`` (an aggregation that folds copies inside each task before
+   the shuffle);
 2. readings already stored are removed by an anti-join against bronze.
    Bronze is partitioned by the UTC day of ``read_at`` and copies share their
    ``read_at``, so only the days present in the batch are scanned, never the
