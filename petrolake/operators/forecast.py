@@ -29,7 +29,7 @@ def latest_designs(designs: DataFrame) -> DataFrame:
 def forecast_error(designs: DataFrame, landing: DataFrame) -> DataFrame:
     """Per well with a design and a valid delivery: forecast and delivered first-day rate.
 
-    Both sides are reduced to one row per well by hash aggregations on
+    Both sides are reduced to one row per well by aggregations on
     ``well_id`` before the join, so the join reuses that partitioning and no
     well's history is gathered in one task.  ``rate_ratio`` is delivered over
     forecast (NULL for a zero or missing forecast); ``rate_error`` is

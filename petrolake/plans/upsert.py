@@ -5,8 +5,8 @@ merge unions the stored rows with the delivery's valid rows and keeps, per
 well, the row with the greatest ``(landed_at, landing_file, values...)``
 tuple.  Because "latest wins" is a maximum, merging deliveries one by one in
 ``landed_at`` order, all at once, or the same delivery twice gives the same
-table.  The maximum is a hash aggregation with map-side partial aggregation,
-so a well re-delivered many times is folded before the shuffle.
+table.  The maximum is aggregated partially on the map side, so a well
+re-delivered many times is folded before the shuffle.
 """
 
 from __future__ import annotations
