@@ -49,7 +49,9 @@ def training_rows(landing: DataFrame) -> DataFrame:
 
 def fit(landing: DataFrame) -> PipelineModel:
     """Least-squares fit of log rate on the log features."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    # "keep" lets prediction pass incomplete rows through (their prediction is
+    # masked); training rows are complete, so it changes nothing in the fit.
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal")
     rows = training_rows(landing).persist()
     try:
@@ -59,14 +61,11 @@ def fit(landing: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with ``predicted_initial_rate``; NULL where a feature is missing."""
+    """Rows with ``predicted_initial_rate``; NULL where a feature is missing (one pass)."""
     feats = with_features(rows)
-    scored = model.transform(feats.where("_complete")).withColumn(
-        "predicted_initial_rate", F.exp(F.col("prediction"))
-    )
-    missing = feats.where(~F.col("_complete")).withColumn("predicted_initial_rate", F.lit(None).cast("double"))
-    cols = [c for c in feats.columns if c != "_complete"] + ["predicted_initial_rate"]
-    return scored.select(*cols).unionByName(missing.select(*cols))
+    cols = [c for c in feats.columns if c != "_complete"]
+    rate = F.when(F.col("_complete"), F.exp(F.col("prediction")))
+    return model.transform(feats).select(*cols, rate.alias("predicted_initial_rate"))
 
 
 def initial_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def fit(landing: DataFrame, seed: int = 7, trees: int = 32, depth: int = 5) -> P
     The training rows are persisted for the fit (each tree level rescans
     them) and released afterwards.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    # "keep" lets scoring pass incomplete rows through (their score is masked);
+    # training rows are complete, so it changes nothing in the fit.
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
     )
@@ -71,15 +73,16 @@ def fit(landing: DataFrame, seed: int = 7, trees: int = 32, depth: int = 5) -> P
 
 
 def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Rows with ``screenout_probability`` and ``predicted_screenout``; NULL when a feature is missing."""
+    """Rows with ``screenout_probability`` and ``predicted_screenout``; NULL when a feature is missing.
+
+    One pass over the rows: every row is scored and the score is kept only
+    where all features are finite.
+    """
     feats = with_features(rows)
-    scored = model.transform(feats.where("_complete"))
-    prob = vector_to_array(F.col("probability"))[1]
-    scored = scored.withColumn("screenout_probability", prob)
-    missing = feats.where(~F.col("_complete")).withColumn("screenout_probability", F.lit(None).cast("double"))
-    cols = [c for c in feats.columns if c != "_complete"] + ["screenout_probability"]
-    both = scored.select(*cols).unionByName(missing.select(*cols))
-    return both.withColumn("predicted_screenout", F.col("screenout_probability") >= F.lit(threshold))
+    prob = F.when(F.col("_complete"), vector_to_array(F.col("probability"))[1])
+    cols = [c for c in feats.columns if c != "_complete"]
+    scored = model.transform(feats).select(*cols, prob.alias("screenout_probability"))
+    return scored.withColumn("predicted_screenout", F.col("screenout_probability") >= F.lit(threshold))
 
 
 def screenout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
