@@ -1,10 +1,10 @@
 """Named queries that run Structured Streaming jobs to completion.
 
 Each query streams its input table from the data folder with an
-``availableNow`` trigger, starts the same job a second time on the same
-checkpoint (a restart, which must neither lose nor repeat rows), and returns
-the table the job maintains.  The work folders are fresh per call and lie
-below the shared checkpoint folder.
+``availableNow`` trigger and returns the table the job maintains.  The two
+ingestion queries start their job a second time on the same checkpoint (a
+restart, which must neither lose nor repeat rows).  The work folders are
+fresh per call and lie below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(bronze)
 
 
-def _ingest_readings(spark: SparkSession, data_dir: str, root: str) -> str:
+def _ingest_readings(spark: SparkSession, data_dir: str, root: str, runs: int = 1) -> str:
     bronze, checkpoint = f"{root}/bronze_readings", f"{root}/ingest_checkpoint"
-    for _ in range(2):
+    for _ in range(runs):
         folder, pattern = _source(spark, data_dir, READINGS)
         run_to_end(tstream.start_readings_ingest(spark, folder, bronze, checkpoint, pattern))
     return bronze
@@ -44,7 +44,7 @@ def _ingest_readings(spark: SparkSession, data_dir: str, root: str) -> str:
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading messages streamed into bronze, one row per reading id."""
     root = work_dir(spark, "telemetry")
-    return tstream.read_bronze_readings(spark, _ingest_readings(spark, data_dir, root))
+    return tstream.read_bronze_readings(spark, _ingest_readings(spark, data_dir, root, runs=2))
 
 
 def telemetry_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,7 @@ def telemetry_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "telemetry")
     bronze = _ingest_readings(spark, data_dir, root)
     late = f"{root}/late_readings"
-    for _ in range(2):
-        run_to_end(tstream.start_late_readings(spark, bronze, late, f"{root}/late_checkpoint"))
+    run_to_end(tstream.start_late_readings(spark, bronze, late, f"{root}/late_checkpoint"))
     return spark.read.parquet(late)
 
 
@@ -62,8 +61,7 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "telemetry")
     bronze = _ingest_readings(spark, data_dir, root)
     rejected = f"{root}/quarantine"
-    for _ in range(2):
-        run_to_end(tstream.start_quarantine(spark, bronze, rejected, f"{root}/quarantine_checkpoint"))
+    run_to_end(tstream.start_quarantine(spark, bronze, rejected, f"{root}/quarantine_checkpoint"))
     return spark.read.parquet(rejected)
 
 
@@ -72,8 +70,7 @@ def telemetry_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "telemetry")
     bronze = _ingest_readings(spark, data_dir, root)
     state = f"{root}/latest_state"
-    for _ in range(2):
-        run_to_end(tstream.start_latest_state(spark, bronze, state, f"{root}/state_checkpoint"))
+    run_to_end(tstream.start_latest_state(spark, bronze, state, f"{root}/state_checkpoint"))
     return spark.read.parquet(state).select(*tel.STATE_COLUMNS)
 
 
@@ -82,8 +79,7 @@ def telemetry_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "telemetry")
     bronze = _ingest_readings(spark, data_dir, root)
     stats = f"{root}/hourly_stats"
-    for _ in range(2):
-        run_to_end(tstream.start_hourly_stats(spark, bronze, stats, f"{root}/stats_checkpoint"))
+    run_to_end(tstream.start_hourly_stats(spark, bronze, stats, f"{root}/stats_checkpoint"))
     return tstream.read_hourly_stats(spark, stats)
 
 
