@@ -55,7 +55,9 @@ def fit(landing: DataFrame) -> PipelineModel:
     regression = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal")
     rows = training_rows(landing).persist()
     try:
-        return Pipeline(stages=[assembler, regression]).fit(rows)
+        # The copy drops the training summary, which holds the session; scoring
+        # closures then carry only the fitted parameters.
+        return Pipeline(stages=[assembler, regression]).fit(rows).copy()
     finally:
         rows.unpersist()
 

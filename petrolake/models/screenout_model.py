@@ -67,7 +67,9 @@ def fit(landing: DataFrame, seed: int = 7, trees: int = 32, depth: int = 5) -> P
     )
     rows = labelled_wells(landing).persist()
     try:
-        return Pipeline(stages=[assembler, forest]).fit(rows)
+        # The copy drops the training summary, which holds the session; scoring
+        # closures then carry only the fitted parameters.
+        return Pipeline(stages=[assembler, forest]).fit(rows).copy()
     finally:
         rows.unpersist()
 

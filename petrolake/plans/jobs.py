@@ -3,16 +3,15 @@
 Each job reads the table the previous job wrote and replaces its own output
 whole, so rerunning a job (or the chain, after a stop) never duplicates
 rows.  Jobs take the session and a :class:`~petrolake.sources.Lake`; nothing
-is collected to the driver except the silver row count, which is observed
-during the silver write instead of by a second scan.
+is collected to the driver except the silver row count, read from the
+footers of the written table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from petrolake.functions import kpi, quality
 from petrolake.operators import kpis
@@ -49,14 +48,13 @@ def run_silver(
 ) -> int:
     """Bronze to silver; returns the number of silver rows written.
 
-    The count is an ``Observation`` on the write itself, so bronze is scanned
-    once.  Rejected rows are dropped here; :func:`run_quarantine` keeps them.
+    The count is taken from the table just written, which Parquet answers
+    from file footers, so bronze is not scanned a second time.  Rejected rows
+    are dropped here; :func:`run_quarantine` keeps them.
     """
     bronze = read_table(spark, lake.uri(BRONZE, BRONZE_TABLE), lake.fmt)
-    observed = Observation("silver_rows")
-    silver = silver_rows(bronze, at, healthy).observe(observed, F.count(F.lit(1)).alias("rows"))
-    write_table(silver, lake.uri(SILVER, SILVER_TABLE), lake.fmt)
-    return int(observed.get["rows"])
+    write_table(silver_rows(bronze, at, healthy), lake.uri(SILVER, SILVER_TABLE), lake.fmt)
+    return read_table(spark, lake.uri(SILVER, SILVER_TABLE), lake.fmt).count()
 
 
 def run_quarantine(spark: SparkSession, lake: Lake) -> None:
