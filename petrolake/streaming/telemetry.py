@@ -80,14 +80,31 @@ def start_readings_ingest(
     pattern: str | None = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Stream reading messages into the de-duplicated bronze readings table."""
+    """Stream reading messages into the de-duplicated bronze readings table.
+
+    By default a batch's readings are checked against bronze only for the
+    read days they carry, which is exact when re-sent copies repeat their
+    ``read_at``.  With ``strict`` the stream first keeps, per ``reading_id``,
+    the earliest copy seen so far in Spark's keyed state store and emits that
+    copy for every id a batch touches; an id reused on another day then maps
+    back to its stored copy, so the result is exact whatever the copies
+    carry.  The price is state that grows with the number of distinct ids.
+    """
     messages = file_stream(spark, source_folder, READING_SCHEMA, pattern, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_new_readings(batch.sparkSession, batch, bronze_path)
 
-    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if strict:
+        earliest = messages.groupBy("reading_id").agg(
+            F.min_by(F.struct(*READING_COLUMNS), "arrived_at").alias("_copy")
+        )
+        writer = earliest.select("_copy.*").writeStream.outputMode("update")
+    else:
+        writer = messages.writeStream
+    writer = writer.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -190,3 +191,41 @@ def test_hourly_stats_survive_a_crash_after_writing(spark, odd, streamed_reading
     run_to_end(tstream.start_hourly_stats(spark, bronze, stats, ck, max_files_per_trigger=max(1, files // 3)))
     got = compare.rows_of_spark(tstream.read_hourly_stats(spark, stats))
     assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats(_raw(spark, odd))))
+
+
+def test_strict_ingest_handles_an_id_reused_on_another_day(spark, scratch):
+    import datetime as dt
+
+    from petrolake.schemas import READING_SCHEMA
+
+    def ts(day, hour):
+        return dt.datetime(2026, 1, day, hour, 0, tzinfo=dt.timezone.utc)
+
+    # Made-up readings for the test: id 1 is sent on day 1, then the same id
+    # arrives later carrying a reading from day 3 (a reused id, not a copy).
+    first = [(1, "w-a", ts(1, 1), ts(1, 2), "scada", 200.0, 80.0, 5.0),
+             (2, "w-a", ts(1, 3), ts(1, 4), "scada", 201.0, 81.0, 5.0)]
+    later = [(1, "w-b", ts(3, 1), ts(3, 2), "rtu-a", 150.0, 70.0, 4.0),
+             (3, "w-b", ts(3, 5), ts(3, 6), "rtu-a", 151.0, 71.0, 4.0)]
+    def write(rows, name):
+        table = pa.Table.from_pandas(spark.createDataFrame(rows, READING_SCHEMA).toPandas(), preserve_index=False)
+        pq.write_table(table, f"{scratch}/in/{name}", coerce_timestamps="us")
+
+    os.makedirs(f"{scratch}/in")
+    write(first, "a.parquet")
+    source, ck, bronze = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/bronze"
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, strict=True))
+    write(later, "b.parquet")
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, strict=True))
+    stored = {r["reading_id"]: r["well_id"] for r in tstream.read_bronze_readings(spark, bronze).collect()}
+    assert stored == {1: "w-a", 2: "w-a", 3: "w-b"}
+    assert tstream.read_bronze_readings(spark, bronze).count() == 3
+
+
+def test_strict_ingest_equals_first_copies(spark, odd, scratch):
+    source = f"{scratch}/readings"
+    _split(pq.read_table(f"{odd}/well_readings.parquet"), "arrived_at", 3, source, first=3)
+    bronze, ck = f"{scratch}/bronze", f"{scratch}/ck"
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, strict=True))
+    got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
+    assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, odd))))
