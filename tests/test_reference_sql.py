@@ -33,3 +33,8 @@ def test_batch_query_matches_sql_odd(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(STREAMING))
 def test_streaming_query_matches_sql_odd(spark, odd, name):
     _check(spark, odd, name)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMING))
+def test_streaming_query_matches_sql_sf001(spark, sf001, name):
+    _check(spark, sf001, name)
