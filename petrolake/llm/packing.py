@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.llm.common import stored
-from petrolake.llm.tokens import TokenBytes
+from petrolake.llm.tokens import byte_bpe, token_bytes
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -69,11 +69,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id"
     """Each document's pieces (``PIECES``); NULL texts count as empty and hold the end token only."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = TokenBytes(tokenizer_dir)
+        encoding = byte_bpe(tokenizer_dir)
         for batch in batches:
             rows = []
             for key, value in zip(batch["doc_id"], batch["text"]):
-                ids = encode(value or "") + END_OF_DOCUMENT.to_bytes(4, "little")
+                ids = token_bytes(encoding, value or "") + END_OF_DOCUMENT.to_bytes(4, "little")
                 rows += [(key, k, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)])) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 

@@ -24,7 +24,7 @@ from petrolake.llm.common import stored, utf8_words
 from petrolake.llm.quality_rules import class_histogram
 
 #: The scorer learns from about so many documents, drawn evenly from all; votes are counted over all documents.
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 6_000
 BUCKETS = 1 << 16
 KEEP_FROM = 0.5
 #: Texts with fewer words get no votes; the scorer still judges them.
@@ -131,11 +131,10 @@ class Scorer:
     accuracy: np.ndarray
 
 
-def _learn(rows: list[tuple[list[int], list[float], float]], epochs: int = 5, batch: int = 64) -> tuple[np.ndarray, float]:
+def _learn(rows: list[tuple[np.ndarray, np.ndarray, float]], epochs: int = 5, batch: int = 64) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by AdaGrad; an untrained scorer calls every text good."""
     weights, seen, bias = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6), 2.0
     order = np.random.default_rng(0)
-    rows = [(np.asarray(b, np.int64), np.asarray(s, float), y) for b, s, y in rows]
     for _ in range(epochs):
         for part in np.array_split(order.permutation(len(rows)), max(1, len(rows) // batch)):
             if not len(part):
@@ -168,9 +167,10 @@ def fit_scorer(docs: DataFrame, text: str = "text", sample_documents: int = SAMP
     rows = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), chosen.alias("sampled"))
     voted = stored(rows.mapInPandas(vote, "votes string, buckets array<int>, shares array<float>"), "votes")
     good, accuracy = estimate_labels({r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()})
-    sample = voted.where("buckets IS NOT NULL").toPandas()
-    none = "0" * len(HEURISTICS)
-    rows = [(b, s, good[v]) for v, b, s in zip(sample["votes"], sample["buckets"], sample["shares"]) if v != none]
+    sample = voted.where("buckets IS NOT NULL AND votes <> '000000'").toArrow().combine_chunks()
+    ends = np.cumsum([0, *map(len, sample["buckets"])])
+    buckets, shares = (sample[c].combine_chunks().flatten().to_numpy() for c in ("buckets", "shares"))
+    rows = [(buckets[i:j], shares[i:j], good[v]) for i, j, v in zip(ends, ends[1:], sample["votes"].to_pylist())]
     return Scorer(*_learn(rows), accuracy)
 
 

@@ -22,22 +22,24 @@ GIVEN_NAMES = {
     "male cyrillic": "Иван Алексей Сергей Дмитрий Николай Павел Андрей Михаил".split(),
 }
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+#: Rules out most places by one look at their first letter, before any name is tried.
+_INITIAL = "(?=[" + "".join(sorted({name[0] for name in _NAMES.split("|")})) + "])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: What introduces a secret; it stays in the text.
 SECRET_LABEL = r"(?i:token|password|passwd|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
-    "secret": rf"(?<!\p{{L}}){SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
+    "secret": rf"(?=[TtPpSsAa])(?<!\p{{L}}){SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)[ -]?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
+    "name": rf"{_INITIAL}(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
 }
 ANY = "|".join(PATTERNS.values())
 #: Every match of ``ANY`` holds one of these.
-HINT = rf"[0-9@=:]|(?:{_NAMES}) "
+HINT = rf"[0-9@=:]|{_INITIAL}(?:{_NAMES}) "
 
 #: Characters that stand in for each other.
 ALPHABETS = (

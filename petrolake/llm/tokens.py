@@ -1,35 +1,25 @@
-"""Byte-level BPE tokenisation for batches of texts inside a task."""
+"""Byte-level BPE tokenisation inside a task."""
 
 from __future__ import annotations
 
+import base64
 import os
+from functools import lru_cache
 
-import numpy as np
-import regex
-from tokenizers import Tokenizer
+import tiktoken
 
-#: How the tokenizer cuts a text before it merges bytes; tokens never cross these cuts.
-PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Distinct parts whose ids a task remembers.
-REMEMBERED = 500_000
+#: How the vocabulary's tokenizer cuts a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class TokenBytes(dict):
-    """Token ids of a text as little-endian 32-bit numbers.
+@lru_cache(maxsize=1)
+def byte_bpe(tokenizer_dir: str) -> tiktoken.Encoding:
+    """The 50,257-token vocabulary from its rank file; gives the same ids as its tokenizer file, several times faster."""
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    Words repeat, so each distinct part of a text is tokenised once while it is
-    remembered.
-    """
 
-    def __init__(self, tokenizer_dir: str):
-        self.tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-        self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, PATTERN.findall(text)))
+def token_bytes(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """Token ids of a text as little-endian 32-bit numbers."""
+    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
