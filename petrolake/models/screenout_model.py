@@ -78,10 +78,10 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> Data
     """Rows with ``screenout_probability`` and ``predicted_screenout``; NULL when a feature is missing.
 
     One pass over the rows: every row is scored and the score is kept only
-    where all features are finite.
+    where all features are finite.  A model that never saw a screen-out gives 0.
     """
     feats = with_features(rows)
-    prob = F.when(F.col("_complete"), vector_to_array(F.col("probability"))[1])
+    prob = F.when(F.col("_complete"), F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0)))
     cols = [c for c in feats.columns if c != "_complete"]
     scored = model.transform(feats).select(*cols, prob.alias("screenout_probability"))
     return scored.withColumn("predicted_screenout", F.col("screenout_probability") >= F.lit(threshold))

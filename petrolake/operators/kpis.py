@@ -29,7 +29,7 @@ def to_silver(df: DataFrame, healthy: str = kpi.HEALTHY_LABEL) -> DataFrame:
     deterministic.
     """
     return (
-        df.where(quality.silver_ok())
+        df.where(quality.keep_silver())
         .withColumn("is_anomalous", kpi.is_anomalous("failure_type", healthy))
         .withColumn("productivity_index", kpi.productivity_index())
     )

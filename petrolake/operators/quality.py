@@ -44,17 +44,17 @@ def filter_porosity(
     df: DataFrame, low: float = quality.POROSITY_LOW, high: float = quality.POROSITY_HIGH
 ) -> DataFrame:
     """Keep rows with ``low <= porosity <= high``; NULL and NaN are dropped."""
-    return df.where(quality.porosity_ok("porosity", low, high))
+    return df.where(quality.keep_porosity("porosity", low, high))
 
 
 def filter_pressure(df: DataFrame, above: float = quality.PRESSURE_ABOVE) -> DataFrame:
     """Keep rows with ``reservoir_pressure > above``; NULL and NaN are dropped."""
-    return df.where(quality.pressure_ok("reservoir_pressure", above))
+    return df.where(quality.keep_pressure("reservoir_pressure", above))
 
 
 def clean_to_silver_rows(df: DataFrame) -> DataFrame:
     """Rows passing both silver rules, columns unchanged."""
-    return df.where(quality.silver_ok())
+    return df.where(quality.keep_silver())
 
 
 def flag_anomalous(

@@ -28,7 +28,9 @@ MEDIAN_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 STATE_COLUMNS = ["well_id", "reading_id", "read_at", "pressure_bar", "temperature_c", "stroke_rate_spm"]
-LATE_COLUMNS = ["reading_id", "well_id", "read_at", "arrived_at", "lag_seconds"]
+LATE_SCHEMA = "reading_id long, well_id string, read_at timestamp, arrived_at timestamp, lag_seconds long"
+#: What the pressure reports need of a reading.
+PRESSURE_COLUMNS = ["reading_id", "well_id", "read_at", "arrived_at", "pressure_bar"]
 
 
 def first_copies(readings: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def latest_state_of(counted: DataFrame) -> DataFrame:
 
 def daily_pressure_median(readings: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Per well and UTC day: exact count ``n`` and approximate median of valid pressure."""
-    counted = first_copies(readings).where(pressure_valid())
+    counted = first_copies(readings.select(*PRESSURE_COLUMNS)).where(pressure_valid())
     return counted.groupBy("well_id", utc_day("read_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("pressure_bar", 0.5, accuracy).alias("median_pressure_bar"),
@@ -142,7 +144,7 @@ def daily_fault_share(readings: DataFrame) -> DataFrame:
     (the sensor fault code included).  Partial aggregation folds each task's
     rows per well-day before the shuffle, so a chatty well costs no more.
     """
-    counted = first_copies(readings)
+    counted = first_copies(readings.select(*PRESSURE_COLUMNS))
     grouped = counted.groupBy("well_id", utc_day("read_at").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(~pressure_valid()).alias("fault_readings"),

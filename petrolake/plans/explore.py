@@ -15,14 +15,16 @@ LIMIT {n}
 
 
 def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
-    """Register each DataFrame under its keyword as a temporary view and run ``text``.
+    """Run ``text`` with each DataFrame known to it by its keyword.
 
-    Catalyst plans the SQL like any DataFrame query: filters and column
-    pruning reach the scans behind the views.
+    The names hold inside the statement only, so views of the session keep
+    theirs.  Filters and column pruning reach the scans behind the names.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+    body = text.replace("{", "{{").replace("}", "}}").strip().rstrip(";")
+    if body[:4].upper() == "WITH":
+        body = f"SELECT * FROM ({body})"
+    return spark.sql(f"WITH {names} {body}" if views else body, **views)
 
 
 def preview(spark: SparkSession, silver: DataFrame, n: int = 10, view: str = "silver_wells") -> DataFrame:

@@ -38,7 +38,7 @@ def run_bronze(spark: SparkSession, landing_path: str, lake: Lake, at: _dt.datet
 
 def silver_rows(bronze: DataFrame, at: _dt.datetime | None = None, healthy: str = kpi.HEALTHY_LABEL) -> DataFrame:
     """Bronze to silver: quality rules, anomaly flag, processing time, productivity index."""
-    kept = bronze.where(quality.silver_ok())
+    kept = bronze.where(quality.keep_silver())
     flagged = kept.withColumn("is_anomalous", kpi.is_anomalous("failure_type", healthy))
     return add_processed_at(flagged, at).withColumn("productivity_index", kpi.productivity_index())
 

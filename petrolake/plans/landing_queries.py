@@ -8,6 +8,7 @@ layer tables put them in a fresh folder below the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petrolake.operators import dedup, kpis, quality
 from petrolake.operators.engineering import fill_failure_type
@@ -125,8 +126,8 @@ def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caller SQL over the silver layer, here a per-label breakdown."""
-    return explore.run_sql(spark, SILVER_LABEL_SQL, silver=_silver(spark, data_dir))
+    """Caller SQL over the stored silver table, here a per-label breakdown."""
+    return explore.run_sql(spark, SILVER_LABEL_SQL, silver=silver_transform(spark, data_dir))
 
 
 # --- de-duplication and quality reports -----------------------------------
@@ -221,7 +222,14 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing deliveries merged into a current silver table keyed by well."""
+    """Landing deliveries merged into a current silver table keyed by well.
+
+    The deliveries arrive in three parts, by the month they were landed in, and
+    the first part arrives again at the end.
+    """
     uri = _new_lake(spark).uri(SILVER, "wells_current")
-    upsert_silver(spark, _landing(spark, data_dir), uri)
+    landing = _landing(spark, data_dir)
+    part = F.pmod(F.month("landed_at"), F.lit(3))
+    for arriving in (0, 1, 2, 0):
+        upsert_silver(spark, landing.where(part == arriving), uri)
     return read_table(spark, uri)

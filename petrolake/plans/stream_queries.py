@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrolake.operators import telemetry as tel
 from petrolake.plans.tables import LANDING, READINGS, load_readings, table_path
+from petrolake.schemas import READING_SCHEMA
 from petrolake.session import work_dir
+from petrolake.sources.tables import ensure_folder, read_table, table_exists
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
 from petrolake.streaming.files import run_to_end, stream_location
@@ -38,7 +40,7 @@ def _ingest_readings(spark: SparkSession, data_dir: str, root: str, runs: int =
     for _ in range(runs):
         folder, pattern = _source(spark, data_dir, READINGS)
         run_to_end(tstream.start_readings_ingest(spark, folder, bronze, checkpoint, pattern))
-    return bronze
+    return ensure_folder(spark, bronze)
 
 
 def telemetry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def telemetry_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _ingest_readings(spark, data_dir, root)
     late = f"{root}/late_readings"
     run_to_end(tstream.start_late_readings(spark, bronze, late, f"{root}/late_checkpoint"))
-    return spark.read.parquet(late)
+    return spark.read.schema(tel.LATE_SCHEMA).parquet(ensure_folder(spark, late))
 
 
 def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def telemetry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _ingest_readings(spark, data_dir, root)
     rejected = f"{root}/quarantine"
     run_to_end(tstream.start_quarantine(spark, bronze, rejected, f"{root}/quarantine_checkpoint"))
-    return spark.read.parquet(rejected)
+    return spark.read.schema(READING_SCHEMA).parquet(ensure_folder(spark, rejected))
 
 
 def telemetry_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,9 @@ def telemetry_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _ingest_readings(spark, data_dir, root)
     state = f"{root}/latest_state"
     run_to_end(tstream.start_latest_state(spark, bronze, state, f"{root}/state_checkpoint"))
-    return spark.read.parquet(state).select(*tel.STATE_COLUMNS)
+    if not table_exists(spark, state):  # no reading has arrived yet
+        return tel.latest_state_of(load_readings(spark, data_dir).limit(0))
+    return read_table(spark, state).select(*tel.STATE_COLUMNS)
 
 
 def telemetry_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from petrolake.functions import kpi, quality
 from petrolake.operators.dedup import latest_per_key
 from petrolake.schemas import LANDING_COLUMNS
-from petrolake.session import shared_dir
-from petrolake.sources.tables import read_table, table_exists, write_table
+from petrolake.sources.tables import read_table, replace_table, table_exists
 
 CURRENT_COLUMNS = LANDING_COLUMNS + ["is_anomalous", "productivity_index"]
 _ORDER = ["landed_at", "landing_file"] + [c for c in CURRENT_COLUMNS if c not in ("landed_at", "landing_file", "well_id")]
@@ -26,7 +25,7 @@ _ORDER = ["landed_at", "landing_file"] + [c for c in CURRENT_COLUMNS if c not in
 
 def valid_delivery_rows(deliveries: DataFrame, healthy: str = kpi.HEALTHY_LABEL) -> DataFrame:
     """Delivery rows that may enter silver: both rules pass and the well id is known."""
-    valid = deliveries.where(quality.silver_ok() & F.col("well_id").isNotNull())
+    valid = deliveries.where(quality.keep_silver() & F.col("well_id").isNotNull())
     return valid.select(
         *LANDING_COLUMNS,
         kpi.is_anomalous("failure_type", healthy).alias("is_anomalous"),
@@ -49,13 +48,8 @@ def upsert_silver(
 ) -> None:
     """Merge deliveries into the current silver table at ``silver_uri`` by ``well_id``.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the table is replaced, so the write no longer depends on the files it
-    replaces.
+    The stored rows stay in place until the merged ones are written.
     """
     current = read_table(spark, silver_uri, fmt) if table_exists(spark, silver_uri) else None
     merged = merge_current(current, valid_delivery_rows(deliveries, healthy))
-    if current is not None:
-        shared_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    write_table(merged, silver_uri, fmt)
+    replace_table(merged, silver_uri, fmt)

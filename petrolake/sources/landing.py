@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrolake.operators.engineering import nan_to_null
 from petrolake.schemas import WELL_SCHEMA, require_columns
-from petrolake.sources.tables import write_table
+from petrolake.sources.tables import UnsafeOverwrite, reads_from
 
 
 def read_landing(spark: SparkSession, path: str, check: bool = True) -> DataFrame:
-    """Landing Parquet (a file or a folder of files) with the schema its footer declares.
+    """Landing Parquet (a file or a folder of files) with all columns that any footer declares.
 
     With ``check`` the fourteen well columns must be present with their
     declared types; extra columns pass through.  Values are not touched.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.option("mergeSchema", True).parquet(path)
     return require_columns(df, WELL_SCHEMA) if check else df
 
 
@@ -24,4 +24,6 @@ def write_landing(df: DataFrame, path: str) -> None:
 
     A second export to the same location replaces the first.
     """
-    write_table(nan_to_null(df), path, "parquet")
+    if reads_from(df, path):
+        raise UnsafeOverwrite(f"refusing to overwrite {path}: the rows are read from it")
+    nan_to_null(df).write.mode("overwrite").parquet(path)

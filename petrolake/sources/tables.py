@@ -3,8 +3,8 @@
 A :class:`Lake` names one root and one format; tables live at
 ``<root>/<layer>/<table>``.  Parquet is the default.  Any format Spark can load
 by name (``delta``, ``iceberg`` ...) is passed through unchanged when its
-connector is on the classpath; with Delta the overwrite is also atomic and
-versioned, which plain Parquet is not.
+connector is on the classpath.  Read tables with :func:`read_table`: plain
+files lie in a subfolder that changes with every replacement.
 """
 
 from __future__ import annotations
@@ -31,41 +31,92 @@ class UnsafeOverwrite(ValueError):
     """The target of an overwrite is also where the rows are read from."""
 
 
+#: Formats stored as plain files.  Others, such as delta, replace a table safely by themselves.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+#: A table of plain files keeps its content in one of two subfolders and is replaced in the other.
+SLOTS = ("_a", "_b")
+
+
+def _hadoop(spark: SparkSession, uri: str):
+    """File system and qualified path of a location."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(path)
+
+
+def _current_slot(spark: SparkSession, uri: str) -> str | None:
+    """The slot whose write finished last; None if the location has no finished slot."""
+    finished = []
+    for slot in SLOTS:
+        fs, mark = _hadoop(spark, f"{uri}/{slot}/_SUCCESS")
+        if fs.exists(mark):
+            finished.append((fs.getFileStatus(mark).getModificationTime(), slot))
+    return max(finished)[1] if finished else None
+
+
 def read_table(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
-    """The current content of the table at ``uri``.
+    """The content of the table at ``uri`` after its latest successful write.
 
     A missing location or an unknown format raises; it never reads as empty.
+    Files that something else put straight into the location are read as well,
+    until the table is first replaced.
     """
-    return spark.read.format(fmt).load(uri)
+    slot = _current_slot(spark, uri) if fmt in FILE_FORMATS else None
+    return spark.read.format(fmt).load(f"{uri}/{slot}" if slot else uri)
 
 
 def table_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether anything is stored at ``uri`` (checked with the Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """Whether ``uri`` holds a finished table; a first write that broke off does not count."""
+    fs, path = _hadoop(spark, uri)
+    if not fs.exists(path):
+        return False
+    return _current_slot(spark, uri) is not None or any(f.getPath().getName() not in SLOTS for f in fs.listStatus(path))
 
 
-def _normalise(uri: str) -> str:
-    if uri.startswith("file:"):
-        uri = "/" + uri[len("file:"):].lstrip("/")
-    return uri.rstrip("/") + "/"
+def ensure_folder(spark: SparkSession, uri: str) -> str:
+    """Make the folder if it is missing, so that it reads as empty; returns ``uri``."""
+    fs, path = _hadoop(spark, uri)
+    fs.mkdirs(path)
+    return uri
+
+
+def _scanned_paths(df: DataFrame) -> list[str]:
+    """Locations that the plan of ``df`` scans, as they were given to Spark."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(i).toString() for i in range(roots.size())]
+    return found
 
 
 def reads_from(df: DataFrame, uri: str) -> bool:
-    """Whether any file the plan of ``df`` scans lies at or below ``uri``."""
-    target = _normalise(uri)
-    return any(_normalise(f).startswith(target) or _normalise(f) == target for f in df.inputFiles())
+    """Whether ``df`` scans ``uri``, something in it or a folder around it."""
+    spark = df.sparkSession
+    target = _hadoop(spark, uri)[1].toString().rstrip("/") + "/"
+    scanned = [_hadoop(spark, path)[1].toString().rstrip("/") + "/" for path in _scanned_paths(df)]
+    return any(path.startswith(target) or target.startswith(path) for path in scanned)
+
+
+def replace_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:
+    """Replace the table at ``uri``; ``df`` may read its present content.
+
+    Plain files are written next to the present ones, which stay the table's
+    content until the write has finished.
+    """
+    if fmt in FILE_FORMATS:
+        uri = f"{uri}/{SLOTS[_current_slot(df.sparkSession, uri) == SLOTS[0]]}"
+    df.write.format(fmt).mode("overwrite").save(uri)
 
 
 def write_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:
     """Replace the whole table at ``uri`` with the rows of ``df``.
 
-    A rerun therefore never adds duplicates.  A target that ``df`` itself
-    reads from is refused before anything is written: overwriting it would
-    delete the input halfway through the job.
+    A rerun therefore never adds duplicates, and a failed run leaves the old
+    content.  A target that ``df`` itself reads from is refused before
+    anything is written, as that is most often a mistake.
     """
     if reads_from(df, uri):
         raise UnsafeOverwrite(f"refusing to overwrite {uri}: the rows are read from it")
-    df.write.format(fmt).mode("overwrite").save(uri)
+    replace_table(df, uri, fmt)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+#: Spark skips files this much older than the newest one it has seen; by default that is a week.
+MAX_FILE_AGE = "36500d"
+MAX_BATCH_BYTES = 64 << 30
+
 
 def file_stream(
     spark: SparkSession,
@@ -19,13 +23,17 @@ def file_stream(
     ``pattern`` limits the files by name (a glob such as ``*.parquet`` or a
     single file name).  ``max_files_per_trigger`` bounds each micro-batch.
     Which files were taken is recorded in the query's checkpoint, so a
-    restart neither skips nor repeats a file.
+    restart neither skips nor repeats a file.  Files count as new whatever
+    their modification time; without a limit on files, a batch takes about
+    ``MAX_BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(folder)
 
 

@@ -19,8 +19,7 @@ holds distinct, first-arrived readings) and keep their own tables:
 late readings and rejected readings are appended through the exactly-once
 file sink; each batch's latest reading per well is folded into the
 current-state table (a maximum, so replays change nothing); the hourly
-statistics add each batch's per-hour sums into a day-partitioned table,
-exactly once per batch.  None of these streams keeps aggregation state.
+statistics keep each batch's per-hour sums, which reading adds up.  None of these streams keeps aggregation state.
 """
 
 from __future__ import annotations
@@ -36,8 +35,7 @@ from petrolake.functions.numeric import measured
 from petrolake.functions.timeparts import utc_day, utc_hour_start
 from petrolake.operators import telemetry as tel
 from petrolake.schemas import INGESTED_AT, READING_COLUMNS, READING_SCHEMA
-from petrolake.session import shared_dir
-from petrolake.sources.tables import table_exists
+from petrolake.sources.tables import ensure_folder, read_table, replace_table, table_exists
 from petrolake.streaming.files import file_stream
 
 READ_DAY = "read_day"
@@ -60,7 +58,7 @@ def append_new_readings(spark: SparkSession, batch: DataFrame, bronze_path: str)
             # The distinct event days of one micro-batch: a short list that
             # turns into partition filters on the bronze scan.
             days = [r[READ_DAY] for r in counted.select(READ_DAY).distinct().collect()]
-            stored = spark.read.parquet(bronze_path).where(F.col(READ_DAY).isin(days))
+            stored = spark.read.schema(BRONZE_READING_SCHEMA).parquet(bronze_path).where(F.col(READ_DAY).isin(days))
             fresh = counted.join(stored.select(READ_DAY, "reading_id"), [READ_DAY, "reading_id"], "left_anti")
         else:
             fresh = counted
@@ -115,7 +113,8 @@ def read_bronze_readings(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     """Hourly statistics: reading count and the mean of each measure (NULL over no values)."""
-    stored = spark.read.parquet(stats_path)
+    batches = spark.read.schema(HOURLY_SCHEMA).parquet(ensure_folder(spark, stats_path))
+    stored = batches.groupBy(*HOUR_KEYS).agg(*[F.sum(c).alias(c) for c in HOUR_SUMS])
     return stored.select(
         "well_id",
         "window_start",
@@ -128,7 +127,7 @@ def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
 
 def bronze_reading_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New bronze reading files as a stream."""
-    return file_stream(spark, bronze_path, BRONZE_READING_SCHEMA, None, max_files_per_trigger)
+    return file_stream(spark, ensure_folder(spark, bronze_path), BRONZE_READING_SCHEMA, None, max_files_per_trigger)
 
 
 def start_late_readings(
@@ -164,24 +163,18 @@ def start_quarantine(
     return _trigger(writer, available_now).start()
 
 
-STATS_DAY = "window_day"
-
-
 def merge_latest(spark: SparkSession, latest: DataFrame, state_path: str) -> None:
     """Fold per-well latest readings into the current-state table.
 
     "Latest" is a maximum over ``(read_at, reading_id)``, so merging the same
     batch twice, or batches in any order, leaves the same table: a replayed
-    micro-batch changes nothing.  The merged rows are checkpointed before the
-    table is replaced.
+    micro-batch changes nothing.  The stored rows stay in place until the
+    merged ones are written.
     """
-    if not table_exists(spark, state_path):
-        latest.write.parquet(state_path)
-        return
-    current = spark.read.parquet(state_path).select(*tel.STATE_COLUMNS)
-    merged = tel.latest_state_of(current.unionByName(latest.select(*tel.STATE_COLUMNS)))
-    shared_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(state_path)
+    latest = latest.select(*tel.STATE_COLUMNS)
+    if table_exists(spark, state_path):
+        latest = tel.latest_state_of(read_table(spark, state_path).select(*tel.STATE_COLUMNS).unionByName(latest))
+    replace_table(latest, state_path)
 
 
 def start_latest_state(
@@ -210,7 +203,11 @@ def start_latest_state(
 HOUR_KEYS = ["well_id", "window_start"]
 # Mergeable per-hour sums: adding two of them gives the sums of the union.
 HOUR_SUMS = ["readings", "pressure_sum", "pressure_n", "temperature_sum", "temperature_n", "stroke_sum", "stroke_n"]
-APPLIED_BATCH = "applied_batch"
+BATCH = "batch_id"
+HOURLY_SCHEMA = (
+    "well_id string, window_start timestamp, readings long, pressure_sum double, pressure_n long, "
+    f"temperature_sum double, temperature_n long, stroke_sum double, stroke_n long, {BATCH} long"
+)
 
 
 def hourly_partials(counted: DataFrame) -> DataFrame:
@@ -229,41 +226,12 @@ def hourly_partials(counted: DataFrame) -> DataFrame:
 
 
 def merge_hourly(spark: SparkSession, partials: DataFrame, stats_path: str, batch_id: int) -> None:
-    """Add one micro-batch's hourly sums into the statistics table, exactly once.
+    """Store one micro-batch's hourly sums under its batch id.
 
-    Only the days the batch touches are read and rewritten.  Every stored row
-    records the last batch added into it; when a batch is replayed after a
-    failure, rows that already carry it are skipped, so no reading counts twice.
+    Reading adds the batches up.  A batch that is replayed after a failure
+    overwrites only itself, so no reading counts twice.
     """
-    tagged = partials.withColumn(STATS_DAY, utc_day("window_start")).withColumn(APPLIED_BATCH, F.lit(batch_id))
-    if not table_exists(spark, stats_path):
-        tagged.hint("rebalance", STATS_DAY).write.partitionBy(STATS_DAY).parquet(stats_path)
-        return
-    tagged = tagged.persist()
-    try:
-        # The days of one micro-batch: a short list that becomes a partition filter.
-        days = [r[0] for r in tagged.select(STATS_DAY).distinct().collect()]
-        stored = spark.read.parquet(stats_path).where(F.col(STATS_DAY).isin(days))
-        done = stored.where(F.col(APPLIED_BATCH) >= F.lit(batch_id)).select(*HOUR_KEYS)
-        fresh = tagged.join(done, HOUR_KEYS, "left_anti")
-        old, new = stored.alias("old"), fresh.alias("new")
-        merged = old.join(new, HOUR_KEYS, "full_outer").select(
-            *HOUR_KEYS,
-            *[(F.coalesce(F.col(f"old.{c}"), F.lit(0)) + F.coalesce(F.col(f"new.{c}"), F.lit(0))).alias(c)
-              if c.endswith("_n") or c == "readings" else
-              F.when(F.col(f"old.{c}").isNull(), F.col(f"new.{c}"))
-              .when(F.col(f"new.{c}").isNull(), F.col(f"old.{c}"))
-              .otherwise(F.col(f"old.{c}") + F.col(f"new.{c}")).alias(c)
-              for c in HOUR_SUMS],
-            F.coalesce(F.col(f"new.{STATS_DAY}"), F.col(f"old.{STATS_DAY}")).alias(STATS_DAY),
-            F.coalesce(F.col(f"new.{APPLIED_BATCH}"), F.col(f"old.{APPLIED_BATCH}")).alias(APPLIED_BATCH),
-        )
-        shared_dir(spark)
-        merged = merged.hint("rebalance", STATS_DAY).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(STATS_DAY).parquet(stats_path))
-    finally:
-        tagged.unpersist()
+    partials.select(*HOUR_KEYS, *HOUR_SUMS).write.mode("overwrite").parquet(f"{stats_path}/{BATCH}={batch_id}")
 
 
 def start_hourly_stats(
@@ -277,9 +245,8 @@ def start_hourly_stats(
 ) -> StreamingQuery:
     """Keep per-well hourly statistics of in-time readings.
 
-    Each micro-batch of new bronze readings is folded into per-hour sums and
-    added into the statistics table, which is partitioned by UTC day; only
-    the days a batch touches are rewritten.  The stream itself keeps no
+    Each micro-batch of new bronze readings is folded into per-hour sums, which
+    are stored under the batch's id and never rewritten.  The stream keeps no
     aggregation state, so nothing grows with the number of hours seen.
     """
     readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.is_late(late_after))

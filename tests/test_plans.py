@@ -16,8 +16,11 @@ def _plan(df) -> str:
 
 def test_silver_filters_reach_the_scan(spark, odd):
     silver = kpis.to_silver(read_landing(spark, f"{odd}/well_landing.parquet"))
-    plan = _plan(silver)
-    assert "PushedFilters" in plan and "porosity" in plan.split("PushedFilters")[1]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    pushed = _plan(silver).split("PushedFilters: [")[1].split("]")[0]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for bound in ("GreaterThanOrEqual(porosity,0.0)", "LessThanOrEqual(porosity,0.45)", "GreaterThan(reservoir_pressure,0.0)"):
+        assert bound in pushed
 
 
 def test_top_wells_is_take_ordered_over_pruned_scan(spark, odd):

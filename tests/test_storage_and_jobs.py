@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from petrolake.operators import kpis
 from petrolake.plans import jobs
+from petrolake.plans.explore import run_sql
 from petrolake.plans.upsert import upsert_silver
 from petrolake.schemas import LANDING_COLUMNS, SchemaMismatch
 from petrolake.sources import Lake, UnsafeOverwrite, read_landing, read_table, write_landing, write_table
@@ -125,3 +127,46 @@ def test_silver_and_quarantine_partition_landing(spark, odd):
 
     landing = _landing(spark, odd)
     assert kpis.to_silver(landing).count() + quality.quarantine_rows(landing).count() == landing.count()
+
+
+def test_failed_replacement_keeps_the_old_rows(spark, scratch):
+    write_table(spark.range(5), f"{scratch}/t")
+    failing = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        write_table(failing, f"{scratch}/t")
+    assert read_table(spark, f"{scratch}/t").count() == 5
+    write_table(spark.range(3), f"{scratch}/t")
+    assert read_table(spark, f"{scratch}/t").count() == 3
+
+
+def test_own_input_is_recognised_in_every_spelling(spark, scratch):
+    uri = f"{scratch}/with blank/t"
+    write_table(spark.range(5), uri)
+    relative = os.path.relpath(uri)
+    for spelling in (uri, f"file:{uri}", f"file://{uri}", relative, f"{uri}/"):
+        with pytest.raises(UnsafeOverwrite):
+            write_table(read_table(spark, relative), spelling)
+    assert read_table(spark, uri).count() == 5
+
+
+def test_older_delivery_does_not_replace_a_newer_row(spark, odd, scratch):
+    row = _landing(spark, odd).where("well_id IS NOT NULL AND porosity BETWEEN 0.1 AND 0.4 AND reservoir_pressure > 1").limit(1)
+    row = spark.createDataFrame(row.collect(), row.schema)
+    newer = row.withColumns({"landed_at": F.expr("landed_at + INTERVAL 1 DAY"), "well_name": F.lit("newer")})
+    for delivery in (row, newer, row):
+        upsert_silver(spark, delivery, f"{scratch}/silver")
+    assert [r["well_name"] for r in read_table(spark, f"{scratch}/silver").collect()] == ["newer"]
+
+
+def test_extra_columns_of_any_landing_file_arrive(spark, odd, scratch):
+    rows = _landing(spark, odd).limit(5)
+    rows.write.parquet(f"{scratch}/in")
+    rows.withColumn("extra", F.lit(1)).write.mode("append").parquet(f"{scratch}/in")
+    assert read_landing(spark, f"{scratch}/in").where("extra = 1").count() == 5
+
+
+def test_sql_leaves_the_callers_views_alone(spark):
+    spark.range(7).createOrReplaceTempView("silver")
+    assert run_sql(spark, "WITH x AS (SELECT * FROM silver) SELECT count(*) AS n FROM x", silver=spark.range(2)).first()["n"] == 2
+    assert spark.table("silver").count() == 7
+    spark.catalog.dropTempView("silver")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrolake.operators import telemetry as tel
+from petrolake.plans import stream_queries
 from petrolake.schemas import LANDING_COLUMNS, READING_COLUMNS
+from petrolake.sources.tables import read_table
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
 from petrolake.streaming.files import run_to_end
@@ -98,7 +101,7 @@ def test_derived_streams_equal_batch_results(spark, odd, streamed_readings):
     pairs = [
         (spark.read.parquet(f"{root}/late"), tel.late_readings(raw)),
         (spark.read.parquet(f"{root}/quar"), tel.quarantined_readings(raw)),
-        (spark.read.parquet(f"{root}/state").select(*tel.STATE_COLUMNS), tel.latest_state(raw)),
+        (read_table(spark, f"{root}/state").select(*tel.STATE_COLUMNS), tel.latest_state(raw)),
         (tstream.read_hourly_stats(spark, f"{root}/stats"), tel.hourly_stats(raw)),
     ]
     for streamed, batch in pairs:
@@ -125,7 +128,7 @@ def test_incremental_state_updates(spark, odd, tmp_path_factory):
     raw = spark.read.parquet(source)
     got = compare.rows_of_spark(tstream.read_hourly_stats(spark, f"{root}/stats"))
     assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats(raw)))
-    got = compare.rows_of_spark(spark.read.parquet(f"{root}/state").select(*tel.STATE_COLUMNS))
+    got = compare.rows_of_spark(read_table(spark, f"{root}/state").select(*tel.STATE_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.latest_state(raw)))
 
 
@@ -147,7 +150,7 @@ def test_latest_merge_is_idempotent_and_order_free(spark, odd, scratch):
     path = f"{scratch}/state"
     for part in (second, first, second, first):
         tstream.merge_latest(spark, tel.latest_state_of(part), path)
-    got = compare.rows_of_spark(spark.read.parquet(path).select(*tel.STATE_COLUMNS))
+    got = compare.rows_of_spark(read_table(spark, path).select(*tel.STATE_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.latest_state_of(counted)))
 
 
@@ -229,3 +232,37 @@ def test_strict_ingest_equals_first_copies(spark, odd, scratch):
     run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, strict=True))
     got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, odd))))
+
+
+def test_files_older_than_a_week_still_arrive(spark, odd, scratch):
+    table = pq.read_table(f"{odd}/well_landing.parquet")
+    os.makedirs(f"{scratch}/in")
+    ck, bronze = f"{scratch}/ck", f"{scratch}/bronze"
+    for name, part, age in (("new", table.slice(0, 100), 0), ("backfill", table.slice(100, 50), 10 * 86400)):
+        pq.write_table(part, f"{scratch}/in/{name}.parquet", coerce_timestamps="us")
+        then = time.time() - age
+        os.utime(f"{scratch}/in/{name}.parquet", (then, then))
+        run_to_end(landing_stream.start_landing_ingest(spark, f"{scratch}/in", bronze, ck))
+    assert spark.read.parquet(bronze).count() == 150
+
+
+def test_ingest_restarts_after_a_first_write_that_broke_off(spark, odd, scratch):
+    readings = spark.read.parquet(f"{odd}/well_readings.parquet").limit(50)
+    os.makedirs(f"{scratch}/bronze/_temporary")
+    tstream.append_new_readings(spark, readings, f"{scratch}/bronze")
+    assert tstream.read_bronze_readings(spark, f"{scratch}/bronze").count() == readings.select("reading_id").distinct().count()
+
+
+def test_hourly_stats_after_a_batch_without_in_time_readings(spark, odd, scratch):
+    counted = tel.first_copies(spark.read.parquet(f"{odd}/well_readings.parquet"))
+    tstream.merge_hourly(spark, tstream.hourly_partials(counted.limit(0)), f"{scratch}/stats", 0)
+    assert tstream.read_hourly_stats(spark, f"{scratch}/stats").count() == 0
+    tstream.merge_hourly(spark, tstream.hourly_partials(counted), f"{scratch}/stats", 1)
+    assert tstream.read_hourly_stats(spark, f"{scratch}/stats").count() == tel.hourly_stats_of(counted).count()
+
+
+@pytest.mark.parametrize("name", ["telemetry_hourly_stats", "telemetry_late_readings", "telemetry_latest_state", "telemetry_quarantine"])
+def test_empty_readings_give_no_rows(spark, odd, scratch, name):
+    table = pq.read_table(f"{odd}/well_readings.parquet").slice(0, 0)
+    pq.write_table(table, f"{scratch}/well_readings.parquet", coerce_timestamps="us")
+    assert getattr(stream_queries, name)(spark, scratch).count() == 0
