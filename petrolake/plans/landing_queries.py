@@ -224,12 +224,14 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing deliveries merged into a current silver table keyed by well.
 
-    The deliveries arrive in three parts, by the month they were landed in, and
+    The deliveries arrive in three parts, in the order they were landed, and
     the first part arrives again at the end.
     """
     uri = _new_lake(spark).uri(SILVER, "wells_current")
     landing = _landing(spark, data_dir)
-    part = F.pmod(F.month("landed_at"), F.lit(3))
+    seconds = F.unix_seconds("landed_at")
+    first, last = landing.agg(F.min(seconds), F.max(seconds)).first()
+    part = F.floor(3 * (seconds - F.lit(first)) / F.lit((last or 0) - (first or 0) + 1))
     for arriving in (0, 1, 2, 0):
         upsert_silver(spark, landing.where(part == arriving), uri)
     return read_table(spark, uri)
