@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +87,12 @@ def load_pieces(model_file: str) -> Pieces:
 def encode_column(text: Column, model_file: str) -> Column:
     """Piece ids of each text, encoded whole; NULL stays NULL."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         whole = load_pieces(model_file).whole
-        return pd.Series([whole.encode(t) if isinstance(t, str) else None for t in texts], dtype=object)
+        # Numbers in numpy arrays take a ninth of the memory of Python's.
+        ids = [np.array(whole.encode(t.as_py()), np.int32) if t.is_valid else None for t in texts]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     return encode(text)
 
@@ -96,10 +100,10 @@ def encode_column(text: Column, model_file: str) -> Column:
 def decode_column(ids: Column, model_file: str) -> Column:
     """The text of each list of piece ids; NULL stays NULL."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
         whole = load_pieces(model_file).whole
-        return pd.Series([None if x is None else whole.decode(list(map(int, x))) for x in rows], dtype=object)
+        return pa.array((whole.decode(x.as_py()) if x.is_valid else None for x in rows), pa.string())
 
     return decode(ids)
 
