@@ -103,7 +103,7 @@ def decode_column(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         whole = load_pieces(model_file).whole
-        return pa.array((whole.decode(x.as_py()) if x.is_valid else None for x in rows), pa.string())
+        return pa.array((whole.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in rows), pa.string())
 
     return decode(ids)
 
