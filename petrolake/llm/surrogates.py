@@ -4,7 +4,7 @@ Built from column functions only.  A keyed hash of the found value drives the
 replacement, so a value gets the same surrogate wherever it appears and nobody
 without the key can link the two.  Letters become letters of the same script
 and case, digits become digits, separators stay.  Given names become names of
-the same gender and script.
+the same gender and script, and the surnames behind them made-up ones.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ PATTERNS = {
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "name": rf"{_INITIAL}(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
+    "surname": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{_NAMES}) )\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
 }
 ANY = "|".join(PATTERNS.values())
 #: Every match of ``ANY`` holds one of these.
@@ -51,6 +52,20 @@ ALPHABETS = (
     "абвгдежзийклмнопрстуфхцчшщыьэюя",
     "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЫЬЭЮЯ",
 )
+#: The same for surnames, so that they can be spoken.
+SPOKEN = (
+    "aeiou",
+    "AEIOU",
+    "bcdfghjklmnpqrstvwxyz",
+    "BCDFGHJKLMNPQRSTVWXYZ",
+    "аеиоуыэюя",
+    "АЕИОУЫЭЮЯ",
+    "бвгджзйклмнпрстфхцчшщ",
+    "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
+    *ALPHABETS[3:5],
+)
+#: Draws in a value's own length.  There may be more short values than surrogates of their length, so later draws are longer.
+DRAWS_OF_EQUAL_LENGTH = 3
 
 
 def found_values(text: Column) -> Column:
@@ -72,11 +87,11 @@ def entity_type(value: Column) -> Column:
     kind = F.when(value.isin(_NAMES.split("|")), "name")
     for name in ("email", "ip", "phone", "card", "ssn"):
         kind = kind.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[name]})$")), name)
-    return kind.otherwise("secret")
+    return kind.when(F.regexp_like(value, F.lit(r"^\p{Lu}\p{Ll}\p{L}*(?:-\p{Lu}\p{L}+)*$")), "surname").otherwise("secret")
 
 
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of a value at an ``attempt``; each attempt draws anew."""
+    """The surrogate of a value at an ``attempt``; each attempt draws anew, late ones with more characters."""
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt.cast("string")), 256)
 
     def draw(at, n: int) -> Column:
@@ -95,13 +110,17 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
 
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(part)), other), "")
 
+    def more(letters: str) -> Column:
+        drawn = F.transform(F.sequence(F.lit(1), attempt), lambda at: F.substring(F.lit(letters), draw(-at, len(letters)) + 1, F.lit(1)))
+        return F.when(attempt < DRAWS_OF_EQUAL_LENGTH, "").otherwise(F.array_join(drawn, ""))
+
     none = F.lit(0)
     digits = F.regexp_replace(same_format(value, none), "[^0-9]", "")
     doubled = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda at: F.substring(digits, at, F.lit(1)).cast("int") * F.when(at % 2 == 1, 2).otherwise(1))
     total = F.aggregate(doubled, F.lit(0), lambda so_far, x: so_far + F.when(x > 9, x - 9).otherwise(x))
     card = F.concat(F.substring(same_format(value, none), F.lit(1), F.length(value) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
-    email = F.concat(same_format(F.substring_index(value, "@", 1), none), F.lit("@"), F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), draw(none, 3) + 1))
+    email = F.concat(same_format(F.substring_index(value, "@", 1), none), more(ALPHABETS[0]), F.lit("@"), F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), draw(none, 3) + 1))
     ip = F.concat_ws(".", *[draw(F.lit(-k), 254) + 1 for k in range(1, 5)])
     country_code = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}[ (-]", 0))
     return (
@@ -109,7 +128,8 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
         .when(kind == "email", email)
         .when(kind == "ip", ip)
         .when(kind == "card", card)
-        .when(kind == "phone", same_format(value, country_code))
+        .when(kind == "phone", F.concat(same_format(value, country_code), more(ALPHABETS[2])))
+        .when(kind == "surname", F.concat(same_format(value, none, SPOKEN), more(SPOKEN[0])))
         .when(value.startswith("AKIA"), same_format(value, F.lit(4)))
         .when(F.regexp_like(value, F.lit("^[0-9a-f]+$")), same_format(value, none, ("abcdef", "0123456789")))
         .otherwise(same_format(value, none))

@@ -168,7 +168,8 @@ def test_surrogates_keep_type_and_tell_values_apart(spark):
     for value in ("John", "john.smith", "10.20.30.40", "555-0100", "Анна", "4111 1111", "hunter2", "123-45-6789"):
         assert not any(value in (t or "") for t in out)
     first = out[0].split()
-    assert first[0] == first[8] and first[4] in out[1] and "@example." in first[4]
+    assert first[:2] == first[8:10] and "Smith" not in out[0] and "Каренина" not in out[1]
+    assert first[4] in out[1] and "@example." in first[4]
     assert out[1].startswith(tuple("Мария Елена Ольга Наталья Ирина Татьяна Светлана".split())) and "password = " in out[1]
     assert out[5].startswith("Maria likes rain.")
 
@@ -180,6 +181,13 @@ def test_surrogates_are_distinct(spark):
     assert len(set(out)) == 6000 and not set(out) & set(cards + addresses)
 
 
+def test_more_short_values_than_surrogates_of_their_length(spark):
+    # Made-up addresses: one letter before the sign leaves 78 surrogates of equal length.
+    found = [f"{chr(97 + n % 26)}@host{n}.test" for n in range(400)] + [f"+1 {n:02d} {m:02d}" for n in range(100) for m in range(100)]
+    out = [r["text"] for r in pseudonymise(spark.createDataFrame([(t,) for t in found], "text string"), "key").collect()]
+    assert len(set(out)) == len(found) and not set(out) & set(found)
+
+
 def test_surrogates_keep_rows_and_columns(docs):
     out = pseudonymise(docs, "key")
     assert out.columns == docs.columns and sorted(map(str, out.collect())) == sorted(map(str, docs.collect()))
