@@ -37,7 +37,8 @@ def latest_per_key(
 ) -> DataFrame:
     """For each key the row with the greatest ``order_by`` tuple.
 
-    Ties on the whole tuple keep any one of the tied rows.
+    Ties on the whole tuple keep any one of the tied rows.  Where the tuple
+    holds all columns but the keys, it is the row, which then travels once.
     """
     keys = [key] if isinstance(key, str) else list(key)
     where = None
@@ -46,6 +47,8 @@ def latest_per_key(
         for k in keys:
             where = where & F.col(k).isNotNull()
     order = F.struct(*[F.col(c) for c in order_by])
+    if set(df.columns) == {*keys, *order_by}:
+        return df.where(F.lit(True) if where is None else where).groupBy(*keys).agg(F.max(order).alias("_row")).select(*keys, "_row.*").select(*df.columns)
     return _pick(df, keys, order, True, where)
 
 

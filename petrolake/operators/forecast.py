@@ -21,9 +21,14 @@ ERROR_COLUMNS = [
 ]
 
 
-def latest_designs(designs: DataFrame) -> DataFrame:
-    """Per well the design with the highest revision (then latest issue time, then id)."""
-    return latest_per_key(designs, "well_id", ["revision", "designed_at", "design_id"])
+def latest_forecasts(designs: DataFrame) -> DataFrame:
+    """Per well the forecast rate of the design with the highest revision (then latest issue time, then id).
+
+    Rates are computed before designs are compared, so only they are shuffled.
+    """
+    order = ["revision", "designed_at", "design_id", "forecast_initial_rate"]
+    rates = add_forecast(designs).withColumnRenamed("initial_production_day1", "forecast_initial_rate")
+    return latest_per_key(rates.select("well_id", *order), "well_id", order)
 
 
 def forecast_error(designs: DataFrame, landing: DataFrame) -> DataFrame:
@@ -35,10 +40,7 @@ def forecast_error(designs: DataFrame, landing: DataFrame) -> DataFrame:
     forecast (NULL for a zero or missing forecast); ``rate_error`` is
     delivered minus forecast.
     """
-    latest = latest_designs(designs)
-    forecast = add_forecast(latest).select(
-        "well_id", "design_id", "revision", F.col("initial_production_day1").alias("forecast_initial_rate")
-    )
+    forecast = latest_forecasts(designs).drop("designed_at")
     delivered = merge_current(None, valid_delivery_rows(landing)).select(
         "well_id", measured("initial_production_day1").alias("delivered_initial_rate")
     )

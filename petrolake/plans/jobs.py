@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petrolake.functions import kpi, quality
 from petrolake.operators import kpis
 from petrolake.operators.quality import add_audit_columns, add_processed_at, quarantine_rows
-from petrolake.sources.landing import read_landing
+from petrolake.sources.landing import read_complete_landing
 from petrolake.sources.tables import BRONZE, GOLD, SILVER, Lake, read_table, write_table
 
 BRONZE_TABLE = "well_data"
@@ -28,11 +28,11 @@ HEALTH_TABLE = "field_health_summary"
 
 def bronze_rows(spark: SparkSession, landing_path: str, at: _dt.datetime | None = None) -> DataFrame:
     """Landing rows as received, checked against the landing schema, plus audit columns."""
-    return add_audit_columns(read_landing(spark, landing_path), at)
+    return add_audit_columns(read_complete_landing(spark, landing_path), at)
 
 
 def run_bronze(spark: SparkSession, landing_path: str, lake: Lake, at: _dt.datetime | None = None) -> None:
-    """Landing to bronze.  Fails, writing nothing, if a landing column is missing."""
+    """Landing to bronze.  Fails, leaving bronze as it was, if any file lacks a landing column."""
     write_table(bronze_rows(spark, landing_path, at), lake.uri(BRONZE, BRONZE_TABLE), lake.fmt)
 
 

@@ -54,6 +54,14 @@ def test_bronze_and_silver_jobs_do_not_shuffle(spark, odd):
     assert "Exchange" not in _plan(jobs.silver_rows(bronze))
 
 
+def test_forecast_error_reads_rate_inputs_only(spark, odd):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    scans = [s.split("\n")[0] for s in _plan(query("design_forecast_error")(spark, odd)).split("ReadSchema: ")[1:]]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    designs = next(s for s in scans if "design_id" in s)
+    assert "efficiency" in designs and "fluid_per_stage" not in designs and "perm_residual" not in designs
+
+
 def test_summaries_aggregate_partially_before_the_shuffle(spark, odd):
     plan = _plan(query("field_health_summary")(spark, odd))
     assert plan.count("HashAggregate") >= 2 and "partial_" in plan

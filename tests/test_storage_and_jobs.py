@@ -165,6 +165,17 @@ def test_extra_columns_of_any_landing_file_arrive(spark, odd, scratch):
     assert read_landing(spark, f"{scratch}/in").where("extra = 1").count() == 5
 
 
+def test_bronze_refuses_one_file_without_a_required_column(spark, odd, scratch):
+    lake, rows = Lake(f"{scratch}/lake"), _landing(spark, odd)
+    jobs.run_bronze(spark, f"{odd}/well_landing.parquet", lake)
+    for column in ("failure_type", "stage_count", "porosity"):
+        rows.write.parquet(f"{scratch}/{column}")
+        rows.limit(5).drop(column).write.mode("append").parquet(f"{scratch}/{column}")
+        with pytest.raises(Exception, match=f"lacks the column {column}"):
+            jobs.run_bronze(spark, f"{scratch}/{column}", lake)
+    assert read_table(spark, lake.uri("bronze", jobs.BRONZE_TABLE)).count() == rows.count()
+
+
 def test_sql_leaves_the_callers_views_alone(spark):
     spark.range(7).createOrReplaceTempView("silver")
     assert run_sql(spark, "WITH x AS (SELECT * FROM silver) SELECT count(*) AS n FROM x", silver=spark.range(2)).first()["n"] == 2
