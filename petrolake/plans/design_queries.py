@@ -13,6 +13,7 @@ from petrolake.operators import engineering as eng
 from petrolake.operators import kpis
 from petrolake.operators.fit import permeability_fit as fit_permeability
 from petrolake.operators.forecast import forecast_error
+from petrolake.operators.rate_range import rate_range
 from petrolake.plans.tables import landing_path, load_designs
 from petrolake.schemas import DESIGN_COLUMNS
 from petrolake.session import work_dir
@@ -130,3 +131,8 @@ def permeability_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well: forecast rate of its latest design against its latest delivered rate."""
     return forecast_error(_designs(spark, data_dir), read_landing(spark, landing_path(data_dir)))
+
+
+def design_forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per design: low, middle and high first-day rate."""
+    return rate_range(_designs(spark, data_dir))

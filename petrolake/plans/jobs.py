@@ -22,6 +22,7 @@ from petrolake.sources.tables import BRONZE, GOLD, SILVER, Lake, read_table, wri
 BRONZE_TABLE = "well_data"
 SILVER_TABLE = "well_data_cleaned"
 QUARANTINE_TABLE = "well_data_rejected"
+REPAIRED_TABLE = "well_data_repaired"
 TOP_TABLE = "top_performing_wells"
 HEALTH_TABLE = "field_health_summary"
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from petrolake.operators import dedup, kpis, quality
 from petrolake.operators.engineering import fill_failure_type
+from petrolake.operators.redelivery import redelivery_changes
+from petrolake.operators.repair import repair_wells
 from petrolake.plans import explore, jobs
 from petrolake.plans.tables import landing_path
 from petrolake.plans.upsert import upsert_silver
@@ -235,3 +237,28 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for arriving in (0, 1, 2, 0):
         upsert_silver(spark, landing.where(part == arriving), uri)
     return read_table(spark, uri)
+
+
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built from repaired landing rows, with the names of the repaired columns."""
+    lake = _new_lake(spark)
+    uri = lake.uri(SILVER, jobs.REPAIRED_TABLE)
+    write_table(repair_wells(_landing(spark, data_dir)), uri, lake.fmt)
+    return read_table(spark, uri, lake.fmt)
+
+
+def landing_redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per revised delivery of a well: which columns changed since the one before."""
+    return redelivery_changes(_landing(spark, data_dir))
+
+
+def top_wells_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery behind the stored top wells, and the furthest layer it reached."""
+    lake = _new_lake(spark)
+    jobs.medallion_refresh(spark, landing_path(data_dir), lake)
+    return explore.top_wells_lineage(
+        spark,
+        bronze=read_table(spark, lake.uri(BRONZE, jobs.BRONZE_TABLE), lake.fmt),
+        silver=read_table(spark, lake.uri(SILVER, jobs.SILVER_TABLE), lake.fmt),
+        gold=read_table(spark, lake.uri(GOLD, jobs.TOP_TABLE), lake.fmt),
+    )

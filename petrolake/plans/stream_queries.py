@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petrolake.operators import drawdown
 from petrolake.operators import telemetry as tel
-from petrolake.plans.tables import LANDING, READINGS, load_readings, table_path
+from petrolake.operators.downtime import pump_stops
+from petrolake.plans.tables import LANDING, READINGS, landing_path, load_readings, table_path
 from petrolake.schemas import READING_SCHEMA
 from petrolake.session import work_dir
+from petrolake.sources.landing import read_landing
 from petrolake.sources.tables import ensure_folder, read_table, table_exists
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
@@ -105,3 +108,13 @@ def telemetry_fault_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_pressure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well and reporting day: approximate median pressure and its change since the previous day."""
     return tel.daily_pressure_trend(load_readings(spark, data_dir))
+
+
+def pump_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pump stop of every well, with its duration."""
+    return pump_stops(load_readings(spark, data_dir))
+
+
+def drawdown_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and day: flowing pressure, and first-day rate over drawdown."""
+    return drawdown.drawdown_productivity(load_readings(spark, data_dir), read_landing(spark, landing_path(data_dir)))
