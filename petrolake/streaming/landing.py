@@ -29,8 +29,12 @@ def start_landing_ingest(
     max_files_per_trigger: int | None = None,
     schema: T.StructType = LANDING_SCHEMA,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Start the ingestion stream; with ``available_now`` it stops once caught up."""
+    """Start the ingestion stream; with ``available_now`` it stops once caught up.
+
+    ``fmt`` is the table format of bronze.
+    """
     deliveries = file_stream(spark, landing_folder, schema, pattern, max_files_per_trigger)
     bronze = deliveries.select(
         "*",
@@ -38,7 +42,7 @@ def start_landing_ingest(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
     )
     writer = (
-        bronze.writeStream.format("parquet")
+        bronze.writeStream.format(fmt)
         .option("checkpointLocation", checkpoint)
         .option("path", bronze_path)
         .outputMode("append")

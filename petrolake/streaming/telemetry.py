@@ -4,13 +4,12 @@ Ingestion (:func:`start_readings_ingest`) turns reading messages into a
 bronze readings table that holds each ``reading_id`` exactly once, as its
 first-arrived copy, however the stream is cut into batches and restarted:
 
-1. inside a micro-batch, copies of one reading fold to the earliest
-   ``arrived_at`` (an aggregation that folds copies inside each task before
-   the shuffle);
+1. the stream keeps the first-arrived copy of each reading id in Spark's keyed
+   state and passes on that copy for every id a micro-batch touches, whatever
+   else later copies carry;
 2. readings already stored are removed by an anti-join against bronze.
-   Bronze is partitioned by the UTC day of ``read_at`` and copies share their
-   ``read_at``, so only the days present in the batch are scanned, never the
-   whole history;
+   Bronze is partitioned by the UTC day of ``read_at``, so only the days
+   present in the batch are scanned, never the whole history;
 3. the rest is appended.  A batch replayed after a failure finds its rows
    already stored, so the append is idempotent.
 
@@ -19,7 +18,8 @@ holds distinct, first-arrived readings) and keep their own tables:
 late readings and rejected readings are appended through the exactly-once
 file sink; each batch's latest reading per well is folded into the
 current-state table (a maximum, so replays change nothing); the hourly
-statistics keep each batch's per-hour sums, which reading adds up.  None of these streams keeps aggregation state.
+statistics keep each batch's per-hour sums, which reading adds up.  None of
+the derived streams keeps aggregation state.
 """
 
 from __future__ import annotations
@@ -78,17 +78,15 @@ def start_readings_ingest(
     pattern: str | None = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    strict: bool = False,
+    strict: bool = True,
 ) -> StreamingQuery:
     """Stream reading messages into the de-duplicated bronze readings table.
 
-    By default a batch's readings are checked against bronze only for the
-    read days they carry, which is exact when re-sent copies repeat their
-    ``read_at``.  With ``strict`` the stream first keeps, per ``reading_id``,
-    the earliest copy seen so far in Spark's keyed state store and emits that
-    copy for every id a batch touches; an id reused on another day then maps
-    back to its stored copy, so the result is exact whatever the copies
-    carry.  The price is state that grows with the number of distinct ids.
+    Messages are expected in the order of ``arrived_at``.  Copies with equal
+    arrival times count as the one seen in the earliest batch.  The keyed state
+    grows with the number of distinct ids.  Where senders never reuse an id for
+    another reading, copies repeat their ``read_at``; ``strict=False`` then
+    gives the same table without any state.
     """
     messages = file_stream(spark, source_folder, READING_SCHEMA, pattern, max_files_per_trigger)
 
@@ -96,9 +94,10 @@ def start_readings_ingest(
         append_new_readings(batch.sparkSession, batch, bronze_path)
 
     if strict:
-        earliest = messages.groupBy("reading_id").agg(
-            F.min_by(F.struct(*READING_COLUMNS), "arrived_at").alias("_copy")
-        )
+        # The time of the micro-batch comes second, so that a copy already stored wins a tie.
+        order = F.struct("arrived_at", "_batch_time", *[c for c in READING_COLUMNS if c != "arrived_at"])
+        timed = messages.withColumn("_batch_time", F.current_timestamp())
+        earliest = timed.groupBy("reading_id").agg(F.min_by(F.struct(*READING_COLUMNS), order).alias("_copy"))
         writer = earliest.select("_copy.*").writeStream.outputMode("update")
     else:
         writer = messages.writeStream

@@ -196,7 +196,7 @@ def test_hourly_stats_survive_a_crash_after_writing(spark, odd, streamed_reading
     assert not compare.diff(got, compare.rows_of_spark(tel.hourly_stats(_raw(spark, odd))))
 
 
-def test_strict_ingest_handles_an_id_reused_on_another_day(spark, scratch):
+def test_ingest_handles_an_id_reused_on_another_day(spark, scratch):
     import datetime as dt
 
     from petrolake.schemas import READING_SCHEMA
@@ -206,10 +206,13 @@ def test_strict_ingest_handles_an_id_reused_on_another_day(spark, scratch):
 
     # Made-up readings for the test: id 1 is sent on day 1, then the same id
     # arrives later carrying a reading from day 3 (a reused id, not a copy).
+    # Id 2 is reused with the arrival time of its first reading.
     first = [(1, "w-a", ts(1, 1), ts(1, 2), "scada", 200.0, 80.0, 5.0),
              (2, "w-a", ts(1, 3), ts(1, 4), "scada", 201.0, 81.0, 5.0)]
     later = [(1, "w-b", ts(3, 1), ts(3, 2), "rtu-a", 150.0, 70.0, 4.0),
+             (2, "a-0", ts(2, 1), ts(1, 4), "rtu-a", 149.0, 69.0, 3.0),
              (3, "w-b", ts(3, 5), ts(3, 6), "rtu-a", 151.0, 71.0, 4.0)]
+
     def write(rows, name):
         table = pa.Table.from_pandas(spark.createDataFrame(rows, READING_SCHEMA).toPandas(), preserve_index=False)
         pq.write_table(table, f"{scratch}/in/{name}", coerce_timestamps="us")
@@ -217,23 +220,40 @@ def test_strict_ingest_handles_an_id_reused_on_another_day(spark, scratch):
     os.makedirs(f"{scratch}/in")
     write(first, "a.parquet")
     source, ck, bronze = f"{scratch}/in", f"{scratch}/ck", f"{scratch}/bronze"
-    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, strict=True))
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck))
     write(later, "b.parquet")
-    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, strict=True))
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck))
     stored = {r["reading_id"]: r["well_id"] for r in tstream.read_bronze_readings(spark, bronze).collect()}
     assert stored == {1: "w-a", 2: "w-a", 3: "w-b"}
     assert tstream.read_bronze_readings(spark, bronze).count() == 3
 
 
-def test_strict_ingest_equals_first_copies(spark, odd, scratch):
+def test_ingest_in_batches_equals_first_copies(spark, odd, scratch):
     source = f"{scratch}/readings"
     _split(pq.read_table(f"{odd}/well_readings.parquet"), "arrived_at", 3, source, first=3)
     bronze, ck = f"{scratch}/bronze", f"{scratch}/ck"
-    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, strict=True))
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1))
     got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, odd))))
 
 
+def test_ingest_without_state_equals_first_copies_where_no_id_is_reused(spark, sf001, scratch):
+    source = f"{scratch}/readings"
+    _split(pq.read_table(f"{sf001}/well_readings.parquet"), "arrived_at", 3, source, first=3)
+    bronze, ck = f"{scratch}/bronze", f"{scratch}/ck"
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, strict=False))
+    got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
+    assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, sf001))))
+
+
+def test_landing_stream_writes_the_format_asked_for(spark, odd, scratch):
+    os.makedirs(f"{scratch}/in")
+    table = pq.read_table(f"{odd}/well_landing.parquet").slice(0, 100)
+    pq.write_table(table, f"{scratch}/in/a.parquet", coerce_timestamps="us")
+    run_to_end(landing_stream.start_landing_ingest(spark, f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/ck", fmt="orc"))
+    assert read_table(spark, f"{scratch}/bronze", "orc").count() == 100
+
+
 def test_files_older_than_a_week_still_arrive(spark, odd, scratch):
     table = pq.read_table(f"{odd}/well_landing.parquet")
     os.makedirs(f"{scratch}/in")
