@@ -3,8 +3,13 @@
 Built from column functions only.  A keyed hash of the found value drives the
 replacement, so a value gets the same surrogate wherever it appears and nobody
 without the key can link the two.  Letters become letters of the same script
-and case, digits become digits, separators stay.  Given names become names of
-the same gender and script, and the surnames behind them made-up ones.
+and case, digits become digits, separators stay.  Known given names become names
+of the same gender and script, all other names made-up ones.
+
+People are found by a known given name before another name, and by what stands
+before a name: a title, a label such as "Name:", or the closing of a letter.
+Each part of a name found so is replaced wherever the same text mentions it.
+Names in scripts without capital letters are not found.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from petrolake.llm.common import stored
 
-#: Given names by gender and script; found where a capitalised word follows.
+#: Given names by gender and script; found where another name follows.
 GIVEN_NAMES = {
     "female latin": "Anna Maria Laura Julia Sophie Emma Clara Elena Marie Lucia Sarah Alice Nora Ingrid Carmen Helen".split(),
     "male latin": "John Peter Paul Thomas Michael David Daniel Lukas Pierre Carlos Martin Simon Andreas Robert Henri Diego".split(),
@@ -22,25 +27,67 @@ GIVEN_NAMES = {
     "male cyrillic": "Иван Алексей Сергей Дмитрий Николай Павел Андрей Михаил".split(),
 }
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-#: Rules out most places by one look at their first letter, before any name is tried.
-_INITIAL = "(?=[" + "".join(sorted({name[0] for name in _NAMES.split("|")})) + "])"
+TITLES = (
+    "Mr Mrs Ms Miss Mx Dr Prof Professor Herr Herrn Frau Monsieur Madame Mademoiselle Mme Mlle "
+    "Señor Señora Señorita Sr Sra Srta Don Doña Господин Госпожа господин госпожа"
+).split()
+LABELS = (
+    "Name|(?:[Ff]ull|[Ff]irst|[Ll]ast|[Ff]amily|[Gg]iven) [Nn]ame|Surname|Vorname|Nachname|Familienname|"
+    "Nom|Prénom|Nombre|Apellidos?|Имя|Фамилия|ФИО"
+)
+CLOSINGS = (
+    "(?:[Kk]ind |[Bb]est |[Ww]arm )?[Rr]egards|Sincerely|(?:Yours )?(?:sincerely|faithfully|truly)|Best wishes|"
+    "Thanks|Cheers|(?:[Ff]reundlichen|[Hh]erzlichen|[Vv]iele|[Ll]iebe) Grüßen?|Cordialement|Atentamente|Saludos|С уважением"
+)
+#: Capitalised words that may stand where a name is expected, but are none.
+NOT_NAMES = [*TITLES, *"The This That And But For From With Is Was Are You We He She It In On At To Of Der Die Das Und Ist Ein Eine Le La Les Un Une Et El Los Las Una Que Est Es".split()]
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+"
+_WHOLE_NAME = f"{NAME}(?:-{NAME})*+"
+#: Initials and particles between the parts of a name; they stay.
+_BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|bin|al|el) )*+"
+
+
+def _starts(words: str) -> str:
+    """Rules out most places by one look at their first letter, before any word is tried."""
+    return "(?=[" + "".join(sorted({word[0] for word in words.split("|")})) + "])"
+
+
+_INITIAL, _TITLES = _starts(_NAMES), "|".join(TITLES)
+_TITLED = rf"(?:(?:{_TITLES})\.? )"
+#: Names by list, as whole matches.
+LISTED_PERSON = rf"{_INITIAL}(?<!\p{{L}})(?:{_NAMES}) {_BETWEEN}(?:(?:{_NAMES}) {_BETWEEN})*{_WHOLE_NAME}"
+#: Names by what stands before them, in the first group or the second.
+_INTRODUCED = (
+    rf"(?<!\p{{L}})(?:(?:{LABELS})\s?[:=]\s{{0,2}}|(?:{CLOSINGS})(?:[,!.]\s{{1,4}}|\s{{0,2}}\n\s{{0,4}})){_TITLED}*"
+    rf"({_BETWEEN}{_WHOLE_NAME}(?:,? {_BETWEEN}{_WHOLE_NAME}){{0,3}})"
+)
+_ADDRESSED = rf"{_starts(_TITLES)}(?<!\p{{L}}){_TITLED}++({_BETWEEN}{_WHOLE_NAME}(?: {_BETWEEN}{_WHOLE_NAME})?)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: What introduces a secret; it stays in the text.
 SECRET_LABEL = r"(?i:token|password|passwd|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 
+#: Phone numbers with a plus sign, then national ones: American, Russian, Spanish, and those with a leading zero that are no dates.
+_PHONES = (
+    r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    r"\+[0-9]{1,3}(?:\.[0-9]{1,4}){3,5}",
+    r"\+[0-9]{1,3}[ -]?(?:\([0-9]{1,4}\)[ -]?)?(?:[0-9][ -])?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,4}",
+    r"(?<![0-9.,+-])(?:1[ .-])?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"(?<![0-9.,+-])8[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-[0-9]{2}-[0-9]{2}",
+    r"(?<![0-9.,+-])(?:[6-9][0-9]{2}(?: [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2})",
+    r"(?<![0-9.,+-])(?![0-9]{2}[./ -][0-9]{2}[./ -](?:19|20)[0-9]{2}(?![0-9]))(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}[ ./-])(?:[0-9]{6,8}|[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,4})",
+)
+
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "secret": rf"(?=[TtPpSsAa])(?<!\p{{L}}){SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "phone": r"\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)[ -]?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![0-9])",
-    "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9+])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"{_INITIAL}(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
-    "surname": rf"(?=\p{{Lu}}\p{{Ll}})(?<=(?<!\p{{L}})(?:{_NAMES}) )\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+",
+    "phone": rf"(?=[0-9+(])(?:{'|'.join(_PHONES)})(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
-#: Every match of ``ANY`` holds one of these.
-HINT = rf"[0-9@=:]|{_INITIAL}(?:{_NAMES}) "
+#: Every text with a value to replace holds one of these.
+HINT = rf"[0-9@=:]|{_INITIAL}(?:{_NAMES}) |{_starts(_TITLES)}(?:{_TITLES})\.? |{CLOSINGS}"
 
 #: Characters that stand in for each other.
 ALPHABETS = (
@@ -64,13 +111,28 @@ SPOKEN = (
     "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
     *ALPHABETS[3:5],
 )
+#: Stand in for letters of a name that are in none of these alphabets.
+OTHER_LETTERS = {r"\p{Lu}": SPOKEN[3], r"\p{L}": SPOKEN[0]}
 #: Draws in a value's own length.  There may be more short values than surrogates of their length, so later draws are longer.
 DRAWS_OF_EQUAL_LENGTH = 3
 
 
+def people(text: Column) -> Column:
+    """The distinct parts of all names of people found in a text."""
+    spans = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(group)) for p, group in ((LISTED_PERSON, 0), (_INTRODUCED, 1), (_ADDRESSED, 1))])
+    parts = F.flatten(F.transform(spans, lambda span: F.regexp_extract_all(span, F.lit(NAME), F.lit(0))))
+    return F.array_except(parts, F.array(*map(F.lit, NOT_NAMES)))
+
+
+def pattern_of(text: Column) -> Column:
+    """The pattern of all values to replace in a text: ``ANY``, and each mention of its people."""
+    mentions = F.array_join(F.concat(F.array(F.lit("(?!)")), people(text)), "|")
+    return F.concat(F.lit(ANY + r"|(?=\p{Lu})(?<!\p{L})(?:"), mentions, F.lit(r")(?!\p{L})"))
+
+
 def found_values(text: Column) -> Column:
     """All matches in a text, in order; empty for NULL."""
-    hits = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    hits = F.regexp_extract_all(text, pattern_of(text), F.lit(0))
     return F.when(F.regexp_like(text, F.lit(HINT)), hits).otherwise(F.array().cast("array<string>"))
 
 
@@ -85,9 +147,9 @@ def without_label(value: Column) -> Column:
 def entity_type(value: Column) -> Column:
     """Type of a value without its label."""
     kind = F.when(value.isin(_NAMES.split("|")), "name")
-    for name in ("email", "ip", "phone", "card", "ssn"):
+    for name in ("email", "ip", "card", "ssn", "phone"):
         kind = kind.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[name]})$")), name)
-    return kind.when(F.regexp_like(value, F.lit(r"^\p{Lu}\p{Ll}\p{L}*(?:-\p{Lu}\p{L}+)*$")), "surname").otherwise("secret")
+    return kind.when(F.regexp_like(value, F.lit(f"^{NAME}$")), "other name").otherwise("secret")
 
 
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
@@ -97,8 +159,8 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     def draw(at, n: int) -> Column:
         return F.pmod(F.xxhash64(seed, at), F.lit(n)).cast("int")
 
-    def same_format(part: Column, kept: Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
-        """Replace the characters behind the first ``kept`` ones."""
+    def same_format(part: Column, kept: Column, alphabets: tuple[str, ...] = ALPHABETS, others: dict[str, str] = {}) -> Column:
+        """Replace the characters behind the first ``kept`` ones; ``others`` has letters for further characters by pattern."""
 
         def other(at: Column) -> Column:
             char, out = F.substring(part, at, F.lit(1)), None
@@ -106,6 +168,8 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
                 hit = (at > kept) & (F.instr(F.lit(letters), char) > 0)
                 drawn = F.substring(F.lit(letters), draw(at, len(letters)) + 1, F.lit(1))
                 out = F.when(hit, drawn) if out is None else out.when(hit, drawn)
+            for pattern, letters in others.items():
+                out = out.when(F.regexp_like(char, F.lit(pattern)), F.substring(F.lit(letters), draw(at, len(letters)) + 1, F.lit(1)))
             return out.otherwise(char)
 
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(part)), other), "")
@@ -122,14 +186,14 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
 
     email = F.concat(same_format(F.substring_index(value, "@", 1), none), more(ALPHABETS[0]), F.lit("@"), F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), draw(none, 3) + 1))
     ip = F.concat_ws(".", *[draw(F.lit(-k), 254) + 1 for k in range(1, 5)])
-    country_code = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}[ (-]", 0))
+    country_code = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}[ (.-]", 0))
     return (
         F.when(kind == "name", _other_name(value, key))
         .when(kind == "email", email)
         .when(kind == "ip", ip)
         .when(kind == "card", card)
         .when(kind == "phone", F.concat(same_format(value, country_code), more(ALPHABETS[2])))
-        .when(kind == "surname", F.concat(same_format(value, none, SPOKEN), more(SPOKEN[0])))
+        .when(kind == "other name", F.concat(same_format(value, none, SPOKEN, OTHER_LETTERS), more(SPOKEN[0])))
         .when(value.startswith("AKIA"), same_format(value, F.lit(4)))
         .when(F.regexp_like(value, F.lit("^[0-9a-f]+$")), same_format(value, none, ("abcdef", "0123456789")))
         .otherwise(same_format(value, none))
@@ -188,7 +252,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
     marked = docs.where(signs).select(F.struct(*docs.columns).alias("_row"), text_key.alias("_own_key"), body.alias("_body"))
     joined = marked.join(lists, F.col("_own_key") == F.col("_text_key"), "left")
-    between = F.split("_body", ANY, -1)
+    between = F.split("_body", pattern_of(F.col("_body")), -1)
     woven = F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.get("_new", at), F.lit("")))), "")
     replaced = joined.select("_row.*", F.when(F.col("_new").isNull(), F.col("_body")).otherwise(woven).alias("_woven"))
     replaced = replaced.select(*[F.col("_woven").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns])

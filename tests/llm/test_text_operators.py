@@ -174,6 +174,26 @@ def test_surrogates_keep_type_and_tell_values_apart(spark):
     assert out[5].startswith("Maria likes rain.")
 
 
+def test_later_mentions_and_names_by_context(spark):
+    # Made-up people and numbers.
+    texts = {
+        "Anna Keller called. Keller said that Anna was late; Keller's car broke down.": "Anna Keller",
+        "We met Dr. Wiebke Oltmanns. Later Oltmanns left, and Wiebke too.": "Wiebke Oltmanns",
+        "Name: Łukasz Παππάς\nŁukasz is new here.": "Łukasz Παππάς",
+        "See you soon.\nKind regards,\nFiona O'Brien": "Fiona O'Brien",
+        "John F. Kowalski-Brandt and Mr van Houten. Brandt spoke first, Houten last.": "John Kowalski Brandt Houten",
+        "Call +33 6 12 34 56 78 or (212) 555-0100 or 06 12 34 56 78 or 212-555-0199 or 030 1234567.": "12 555 0100 0199 1234567",
+        "On 01.02.2026 and 2026-01-02 it cost 1 200 300, version 2.0.1, pages 100-120.": "",
+    }
+    out = {r["at"]: r["text"] for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), "at int, text string"), "key").collect()}
+    for at, values in enumerate(texts.values()):
+        assert not any(value in out[at] for value in values.split()), out[at]
+    assert out[6] == list(texts)[6]
+    given, surname = out[0].split()[:2]
+    assert out[0] == f"{given} {surname} called. {surname} said that {given} was late; {surname}'s car broke down."
+    assert out[5].startswith("Call +33 ") and out[5].count(" or ") == 4 and out[5].endswith(".")
+
+
 def test_surrogates_are_distinct(spark):
     cards = [f"{n:016d}" for n in range(0, 30000, 10)]
     addresses = [f"10.0.{n // 250}.{n % 250}" for n in range(3000)]
