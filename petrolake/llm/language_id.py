@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pandas as pd
@@ -149,7 +150,10 @@ def learn(texts: list[str], labels: list[str], epochs: int = 1, batch: int = 32)
         order = random.permutation(len(runs))
         words = [w for i in order for w in runs[i][1]]
         truth = np.repeat([runs[i][0] for i in order], [len(runs[i][1]) for i in order]).astype(int)
-        for start in range(0, len(words) - SEQUENCE * batch + 1, SEQUENCE * batch):
+        # The last batch is filled up with words from the start, so that every word is learned from.
+        size = len(words) + -len(words) % (SEQUENCE * batch)
+        words, truth = list(islice(cycle(words), size)), np.resize(truth, size)
+        for start in range(0, size, SEQUENCE * batch):
             _improve(model, words[start : start + SEQUENCE * batch], truth[start : start + SEQUENCE * batch], batch, seen, seen_moves)
     return model
 
@@ -199,12 +203,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 class _Scored(dict):
-    """Rows of a score table by word; words are scored in bulk when first met."""
+    """Rows of a score table by word; words are scored in bulk when first met.  Row 0 is for words without letters."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.table, self.forms = model, model.scores([""]), {"": 0}
 
-    def __call__(self, words: list[str]) -> np.ndarray:
+    def rows(self, words: list[str]) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
             self.table, self.forms = self.table[:1], {"": 0}
@@ -215,7 +219,7 @@ class _Scored(dict):
             self.forms.update(zip(unscored, range(len(self.table), len(self.table) + len(unscored))))
             self.table = np.concatenate([self.table, self.model.scores(unscored)])
         self.update((w, self.forms[f]) for w, f in forms.items())
-        return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))]
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def language_column(text: Column, model: LanguageModel) -> Column:
@@ -225,9 +229,9 @@ def language_column(text: Column, model: LanguageModel) -> Column:
         words = [WORD.findall(t) for t in texts]
         lengths = np.array(list(map(len, words)))
         flat = [w for ws in words for w in ws]
-        scores = scored(flat)
-        chances = word_chances(scores, lengths, model.transitions)
-        chances[(scores == 0).all(axis=1)] = 0  # words without letters have no say
+        rows = scored.rows(flat)
+        chances = word_chances(scored.table[rows], lengths, model.transitions)
+        chances[rows == 0] = 0  # words without letters have no say
         sums = np.add.reduceat(chances, np.cumsum(lengths) - lengths)
         best, total = sums.argmax(axis=1), sums.sum(axis=1)
         return [(model.languages[b], min(1.0, float(s[b] / t))) if t > 0 else (UNKNOWN, 0.0) for b, s, t in zip(best, sums, total)]

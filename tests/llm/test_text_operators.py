@@ -279,6 +279,14 @@ def test_language_of_texts_and_of_mixed_words(docs):
     assert [model.languages[k] for k in chances.argmax(axis=1)] == ["en"] * 18 + ["de"] * 18
 
 
+@pytest.mark.parametrize("bases", [{"en": ENGLISH}, {"en": ENGLISH, "de": GERMAN}])
+def test_one_language_or_few_words_are_enough(spark, bases):
+    labelled = spark.createDataFrame([(_text(i, base=b), lang) for i in range(4) for lang, b in bases.items()], "text string, lang string")
+    model = language_id.fit_language_model(labelled)
+    texts = spark.createDataFrame([*((_text(50 + i, base=b), lang) for i in range(9) for lang, b in bases.items()), ("12 ... 7", "und")], "text string, lang string")
+    assert all(r["lang"] == r["p"]["lang_pred"] for r in texts.select("lang", language_id.language_column(F.col("text"), model).alias("p")).collect())
+
+
 # --- vectors, preferences, WARC ---------------------------------------------
 
 
