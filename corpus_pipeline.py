@@ -28,9 +28,14 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    others = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, or without ids any one.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    numbered = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")), "numbered")
+    others = simhash_groups(numbered, "key", "doc.text").where("doc_id <> component_id").select("doc_id.row")
+    return numbered.join(others, F.col("key.row") == F.col("row"), "left_anti").select("doc.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from petrolake.llm import language_id, quality_classifier, quality_rules, sentencepiece, simhash, topk, warc
 from petrolake.llm.components import connected_components
 from petrolake.llm.packing import END_OF_DOCUMENT, pack, pack_documents
@@ -154,6 +155,13 @@ def test_groups_on_odd_rows(docs):
     assert {found[i]["component_id"] for i in (3, 4, 5)} == {3} and found[4]["fingerprint"] == "0" * 16
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    copied, unique, without_id = _text(1), _text(2, base=GERMAN), " ".join(f"w{i}" for i in range(99))
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, without_id), (None, without_id), (None, copied)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"] and sorted(map(tuple, kept.collect()), key=str) == sorted([(1, copied), (2, unique), (None, without_id)], key=str)
+
+
 # --- surrogates -------------------------------------------------------------
 
 
