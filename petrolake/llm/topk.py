@@ -85,8 +85,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
     to the smaller id.  Rows with a NULL id, or a NULL vector or component or a
     non-finite one, take no part.  Vectors of different lengths are not
-    compared.  Repeated rows count as rows of their own, but no row is compared
-    with its own id.  Vectors and queries are dealt to blocks of bounded size;
+    compared.  Repeated rows count as rows of their own, each with its own
+    results, but no row is compared with its own id.  Vectors and queries are dealt to blocks of bounded size;
     each pair of blocks is one unit of work that returns ``top`` rows a query.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), whole_numbers(F.col(embedding)).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
@@ -96,7 +96,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
     block, query_block = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(query_blocks))
     everywhere = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
     candidates = rows.select("id", "v", "size", block.alias("block"), everywhere(query_blocks).alias("query_block"))
-    queries = rows.where("q").select("id", "v", "size", everywhere(blocks).alias("block"), query_block.alias("query_block"))
+    queries = rows.where("q").withColumn("row", F.monotonically_increasing_id()).select("row", "id", "v", "size", everywhere(blocks).alias("block"), query_block.alias("query_block"))
 
     def compare(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -106,12 +106,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
             # A query's own rows may be among its best, so as many more are fetched.
             own = int(block["id"].value_counts().iloc[0])
             found = best_in_block(np.array(asked["v"].tolist(), float), np.array(block["v"].tolist(), float), min(len(ids), top + own))
-            for query, (at, scores) in zip(asked_ids, found):
+            for row, query, (at, scores) in zip(asked["row"], asked_ids, found):
                 others = ids[at] != query
-                out += [(query, i, int(s)) for i, s in zip(ids[at][others][:top], scores[others][:top])]
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
+                out += [(row, query, i, int(s)) for i, s in zip(ids[at][others][:top], scores[others][:top])]
+        return pd.DataFrame(out, columns=["row", "query_id", "vec_id", "score"]).astype("int64")
 
     keys = ["size", "block", "query_block"]
-    best = queries.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInPandas(compare, "query_id long, vec_id long, score long")
-    ranked = best.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, top).alias("best"))
+    best = queries.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInPandas(compare, "row long, query_id long, vec_id long, score long")
+    ranked = best.groupBy("row", "query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, top).alias("best"))
     return ranked.select("query_id", F.posexplode("best").alias("at", "b")).select("query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score"))

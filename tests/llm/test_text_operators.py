@@ -313,6 +313,13 @@ def test_nearest_vectors_equal_all_scores(spark, copies):
         assert [(-r.score, r.vec_id) for r in own.sort_values("rank").itertuples()] == slow
 
 
+def test_repeated_queries_each_get_all_results(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)]
+    vectors = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<float>")
+    found = topk.nearest_vectors(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(k, i) for k, i in enumerate(range(1, 6), 1) for _ in range(2)]
+
+
 def test_preferences_share_one_prompt(spark):
     turn = lambda role, text: (role, text)
     start = [turn("system", "Be kind."), turn("user", "Hello")]
