@@ -21,7 +21,7 @@ SCALE = 256
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 2048
 #: Shares of each list read before the bounds are looked at.
-DEPTHS = (0.25, 0.5, 0.75)
+DEPTHS = (0.25, 0.5, 0.75, 0.9, 0.97)
 
 
 def best_in_block(queries: np.ndarray, vectors: np.ndarray, top: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -313,6 +313,14 @@ def test_nearest_vectors_equal_all_scores(spark, copies):
         assert [(-r.score, r.vec_id) for r in own.sort_values("rank").itertuples()] == slow
 
 
+def test_bounds_settle_queries_before_all_is_read(monkeypatch):
+    settled, resolve = [], topk._resolve
+    monkeypatch.setattr(topk, "_resolve", lambda query, vectors, rows, top: settled.append(len(rows)) or resolve(query, vectors, rows, top))
+    vectors = np.floor(256 * np.random.default_rng(0).normal(size=(2000, 64)) / 8)
+    topk.best_in_block(vectors[:20], vectors, 6)
+    assert len(settled) == 20 and max(settled) <= 2000 // 16
+
+
 def test_repeated_queries_each_get_all_results(spark):
     rows = [(i, [float(i), 1.0]) for i in range(20)]
     vectors = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<float>")
