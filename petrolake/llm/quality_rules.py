@@ -29,6 +29,7 @@ CHARACTER_CLASSES = (
     "!?",
     "#*$%&|<>@+=/\\_^~`[]{}",
 )
+_SYMBOL_CLASSES = set("".join(CHARACTER_CLASSES[5:]))
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 
@@ -38,6 +39,9 @@ MAX_REPEAT_PERCENT = 50
 COMMON_WORD_BYTES = 6
 #: A word is common if it makes up this share of its language's words or more.
 COMMON_WORD_SHARE = 0.004
+#: A label needs so many words, and so many common words without symbols, to be the reference of a language.
+MIN_REFERENCE_WORDS = 1000
+MIN_COMMON_WORDS = 5
 #: Texts with fewer characters or words than these have no steady histogram and are not judged by it.
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 50
@@ -77,7 +81,10 @@ class LanguageReferences:
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageReferences:
-    """Count the references over all rows with a text and a language.
+    """Count the references over all rows with a language and a text that passes the length and repetition rules.
+
+    Labels with few words or hardly any common ones, such as those of junk or
+    of texts in no language, give no reference.
 
     Each task adds up its own rows first, so the shuffle carries one row per
     task, language and short word.  At most ``1 / COMMON_WORD_SHARE`` words a
@@ -90,6 +97,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         for batch in batches:
             for language, value in zip(batch["lang"], batch["text"]):
                 words = utf8_words(value)
+                if fails_base_rules(len(words), repeated_words(words)):
+                    continue
                 counts[language].update(w for w in words if len(w) <= COMMON_WORD_BYTES)
                 counts[language][b""] += len(words)
                 classes[language] = classes.get(language, 0) + class_histogram(value)
@@ -102,13 +111,26 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     all_words = F.max(F.when((F.col("class") == -1) & (F.col("word") == F.lit(b"")), F.col("n")))
     totals = counted.where("class = -1 AND word = X''").groupBy("lang").agg(all_words.alias("all"))
     kept = counted.join(F.broadcast(totals), "lang").where((F.col("class") >= 0) | (F.col("n") >= F.col("all") * COMMON_WORD_SHARE))
-    found = LanguageReferences()
+    found, sizes = LanguageReferences(), {}
     for r in kept.collect():
+        sizes[r["lang"]] = r["all"]
         if r["class"] >= 0:
             found.classes.setdefault(r["lang"], [0.0] * (len(CHARACTER_CLASSES) + 1))[r["class"]] = float(r["n"])
         elif r["word"]:
             found.words.setdefault(r["lang"], {})[bytes(r["word"])] = r["n"] / r["all"]
-    return found
+    languages = {x for x, n in sizes.items() if n >= MIN_REFERENCE_WORDS and sum(map(is_plain_word, found.words.get(x, ()))) >= MIN_COMMON_WORDS}
+    return LanguageReferences(*({x: found_of[x] for x in languages} for found_of in (found.classes, found.words)))
+
+
+def is_plain_word(word: bytes) -> bool:
+    """Whether a word has a letter and no symbol."""
+    text = word.decode("utf-8", "replace")
+    return any(map(str.isalpha, text)) and not set(text) & _SYMBOL_CLASSES
+
+
+def fails_base_rules(n_words: int, n_repeat_words: int) -> bool:
+    """Whether a text is too short or repeats itself too much."""
+    return n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -170,7 +192,7 @@ def rule_verdicts(text: Column, references: LanguageReferences) -> Column:
             words = utf8_words(text)
             n = len(words)
             repeats = repeated_words(words)
-            rows.append((n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text), repeats, n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n))
+            rows.append((n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), repeated_lines(text), repeats, fails_base_rules(n, repeats)))
             classes[at] = class_histogram(text)
             common[at] = np.bincount(np.array([slots.get(w, 0) for w in words], int), minlength=len(slots) + 1)
         out = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"])

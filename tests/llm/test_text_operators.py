@@ -95,6 +95,20 @@ def test_rules_keep_prose_and_drop_noise(spark):
     assert all(near[i] for i in range(40)) and not near[100] and not near[101]
 
 
+def test_junk_with_a_label_of_its_own_is_no_reference(spark):
+    # Made-up junk: table cells, and words with symbols behind them.
+    pick = random.Random(7)
+    made_up = lambda: "".join(pick.choice("aeionrst") for _ in range(7))
+    tables = [" | ".join(made_up() for _ in range(90)) for _ in range(20)]
+    noise = [" ".join(pick.choice([*ENGLISH.split(), made_up(), made_up()]) + pick.choice(["&&&", "%%%"]) for _ in range(150)) for _ in range(20)]
+    prose = [" ".join(pick.choice([*ENGLISH.split(), made_up(), made_up()]) for _ in range(150)) for _ in range(20)]
+    rows = [(t, lang) for texts, lang in ((prose, "en"), (tables, "und"), (noise, "zxx"), (tables[:2], "en")) for t in texts]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    assert set(quality_rules.language_references(docs).classes) == {"en"}
+    kept = {r["doc_id"] for r in quality_rules.quality_rules(docs).where("kept").collect()}
+    assert kept == set(range(20))
+
+
 def test_js_distance_bounds():
     p = np.array([[1.0, 0], [1, 1], [0, 1]])
     assert np.allclose(quality_rules.js_distance(p, np.array([2.0, 0]))[[0, 2]], [0, 1])
