@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.llm.common import stored, utf8_words
-from petrolake.llm.quality_rules import class_histogram
+from petrolake.llm.quality_rules import class_histogram, is_plain_word, language_references
 
 #: The scorer learns from about so many documents, drawn evenly from all; votes are counted over all documents.
 SAMPLE_DOCUMENTS = 10_000
@@ -30,7 +30,7 @@ KEEP_FROM = 0.5
 #: Texts with fewer words get no votes; the scorer still judges them.
 MIN_WORDS_TO_VOTE = 10
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish; those of other languages come from the corpus.
 FUNCTION_WORDS = frozenset(
     "the of and to in a is that it for on was as with be by are this from or "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine "
@@ -53,14 +53,17 @@ _HAS_LETTER = re.compile(rb"[A-Za-z0-9\x80-\xff]")
 _SHAPES = [(re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[0-9]+"), b"9")]
 
 
-def votes(text: str, words: list[bytes]) -> str:
-    """One character per heuristic: ``+`` good, ``-`` bad, ``0`` abstains."""
+def votes(text: str, words: list[bytes], function_words: frozenset[bytes] = FUNCTION_WORDS, known_language: bool = True) -> str:
+    """One character per heuristic: ``+`` good, ``-`` bad, ``0`` abstains.
+
+    A lack of function words tells nothing about a text unless those of its language are known.
+    """
     n = len(words)
     if n < MIN_WORDS_TO_VOTE:
         return "0" * len(HEURISTICS)
     lower, upper, _, blanks, _, exclaiming, symbols, other = class_histogram(text).tolist()
     shares = (
-        sum(map(FUNCTION_WORDS.__contains__, map(bytes.lower, words))) / n,
+        sum(map(function_words.__contains__, map(bytes.lower, words))) / n,
         (symbols + exclaiming) / (len(text) - blanks),
         upper / max(1, lower + upper + other),
         sum(map(eq, words, words[1:])) / n,
@@ -71,7 +74,7 @@ def votes(text: str, words: list[bytes]) -> str:
     for share, (good, bad) in zip(shares, HEURISTICS.values()):
         sign = 1 if bad < good else -1
         out += "+" if sign * share >= sign * good else "-" if sign * share <= sign * bad else "0"
-    return out
+    return out if known_language or out[0] != "-" else "0" + out[1:]
 
 
 def estimate_labels(patterns: dict[str, int], turns: int = 50) -> tuple[dict[str, float], np.ndarray]:
@@ -151,20 +154,28 @@ def _learn(rows: list[tuple[np.ndarray, np.ndarray, float]], epochs: int = 5, ba
     return weights, bias
 
 
-def fit_scorer(docs: DataFrame, text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> Scorer:
-    """Count votes over all rows and train on a sample of ``sample_documents`` (about)."""
+def fit_scorer(docs: DataFrame, text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS, lang: str = "lang") -> Scorer:
+    """Count votes over all rows and train on a sample of ``sample_documents`` (about).
+
+    The common words of each language are counted first.  Texts without a
+    language count as one language, and so do all if there is no such column.
+    """
     rate = min(1.0, sample_documents / max(1, docs.count()))
+    language = F.coalesce(F.col(lang).cast("string"), F.lit("")) if lang in docs.columns else F.lit("")
+    common = language_references(docs.select(F.col(text).alias("text"), language.alias("lang"))).words
+    function_words = FUNCTION_WORDS.union(w.lower() for words in common.values() for w in words if is_plain_word(w))
+    languages = frozenset(common)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for value, sampled in zip(batch["text"], batch["sampled"]):
+            for value, language, sampled in zip(batch["text"], batch["lang"], batch["sampled"]):
                 words = utf8_words(value)
-                rows.append((votes(value, words), *(features(words) if sampled else (None, None))))
+                rows.append((votes(value, words, function_words, language in languages), *(features(words) if sampled else (None, None))))
             yield pd.DataFrame(rows, columns=["votes", "buckets", "shares"])
 
     chosen = F.pmod(F.xxhash64(text, F.monotonically_increasing_id()), F.lit(1 << 30)) < int(rate * (1 << 30))
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), chosen.alias("sampled"))
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), language.alias("lang"), chosen.alias("sampled"))
     voted = stored(rows.mapInPandas(vote, "votes string, buckets array<int>, shares array<float>"), "votes")
     good, accuracy = estimate_labels({r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()})
     sample = voted.where("buckets IS NOT NULL AND votes <> '000000'").toArrow().combine_chunks()
@@ -202,11 +213,11 @@ def quality_score(text: Column, scorer: Scorer) -> Column:
     return score(text)
 
 
-def classify_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def classify_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """``doc_id``, ``score`` and ``kept`` of every row.
 
     Rows without words have no score and are not kept.  Repeated rows each get
     the same result.  Other columns are ignored; an empty table gives no rows.
     """
-    scored = docs.select(F.col(doc_id).alias("doc_id"), quality_score(F.col(text), fit_scorer(docs, text)).alias("score"))
+    scored = docs.select(F.col(doc_id).alias("doc_id"), quality_score(F.col(text), fit_scorer(docs, text, lang=lang)).alias("score"))
     return scored.withColumn("kept", F.coalesce(F.col("score") >= KEEP_FROM, F.lit(False)))

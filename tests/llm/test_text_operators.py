@@ -122,6 +122,18 @@ def test_classifier_agrees_with_hidden_labels(spark, data_root):
     assert dict(right)[1] > 0.98 and dict(right)[0] > 0.85
 
 
+@pytest.mark.parametrize("label", ["pl", None])
+def test_classifier_keeps_languages_without_listed_function_words(spark, label):
+    # Made-up prose around Polish function words, and made-up tables as bad texts.
+    pick = random.Random(3)
+    made_up = lambda: "".join(pick.choice("aeiouklmnprstwz") for _ in range(8))
+    prose = lambda common: " ".join(". ".join(" ".join(pick.choice([pick.choice(common), made_up()]) for _ in range(10)) for _ in range(15)).split()) + "."
+    polish = "w i na się nie z że jest jak ale po co tak za od".split()
+    rows = [(prose(ENGLISH.split()), "en") for _ in range(600)] + [(prose(polish), label) for _ in range(300)] + [(" | ".join(made_up() for _ in range(90)), "en") for _ in range(100)]
+    judged = quality_classifier.classify_quality(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string"))
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(900))
+
+
 def test_classifier_on_odd_rows(docs):
     found = {r["doc_id"]: r for r in quality_classifier.classify_quality(docs).collect()}
     assert len(found) == 13 and all(found[i]["score"] is None and not found[i]["kept"] for i in (3, 4, 5))
