@@ -125,7 +125,7 @@ def encode_documents(
         pieces = load_pieces(model_file)
         for batch in batches:
             for row, doc, value in zip(batch["row"], batch["doc_id"], batch["text"]):
-                value = " " + value
+                value = " " + value.replace("▁", " ")  # the model takes both for a blank
                 cuts = pieces.cuts(value, chunk_chars)
                 for k, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(value)])):
                     starts, ends = pieces.reaches(value, start), pieces.reaches(value, end) if end < len(value) else [0]
@@ -143,6 +143,7 @@ def encode_documents(
                         yield pd.DataFrame({"row": [r.row], "doc_id": [r.doc_id], "chunk": [r.chunk], "start": [start], "end": [end], "ids": [ids], "first": [_edge(pieces, ids, stretch, 0)], "last": [_edge(pieces, ids, stretch, -1)]}).astype({"doc_id": "Int64"})
 
     def right_path(doc: pd.DataFrame) -> pd.DataFrame:
+        """The encoding to take of each chunk; nothing if no path leads through all of them."""
         pieces = load_pieces(model_file)
         matrices: dict[int, Matrix] = {}
         for r in doc.itertuples():
@@ -160,14 +161,17 @@ def encode_documents(
                     path.append((doc["row"].iloc[0], order[at], start, to))
                     end, follower = start, first
                     break
-        return pd.DataFrame(path, columns=["row", "chunk", "start", "end"])
+        return pd.DataFrame(path if len(path) == doc["chunks"].iloc[0] else [], columns=["row", "chunk", "start", "end"])
 
     giants = stored(rows.where(giant).withColumn("row", F.monotonically_increasing_id()), "giants")
     cut = stored(giants.mapInPandas(chunks, "row long, doc_id long, chunk int, part string, size int, starts array<int>, ends array<int>"), "chunks")
     encoded = stored(cut.repartition("row", "chunk").mapInPandas(encodings, "row long, doc_id long, chunk int, start int, end int, ids array<int>, first string, last string"), "encodings")
-    path = encoded.select("row", "chunk", "start", "end", F.size("ids").alias("n"), "first", "last").groupBy("row").applyInPandas(right_path, "row long, chunk int, start int, end int")
+    chunk_counts = cut.groupBy("row").agg(F.count("*").alias("chunks"))
+    path = encoded.select("row", "chunk", "start", "end", F.size("ids").alias("n"), "first", "last").join(chunk_counts, "row").groupBy("row").applyInPandas(right_path, "row long, chunk int, start int, end int")
+    path = stored(path, "paths")
+    pathless = giants.join(path, "row", "left_anti").select("doc_id", encode_column(F.col("text"), model_file).alias("ids"))
     joined = encoded.join(path, ["row", "chunk", "start", "end"]).groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-    return ordinary.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids")))
+    return ordinary.union(joined.select("doc_id", F.flatten("parts.ids").alias("ids"))).union(pathless)
 
 
 def _edge(pieces: Pieces, ids: list[int], text: str, at: int) -> str:

@@ -286,6 +286,24 @@ def test_giant_texts_encode_like_whole_ones(spark, tokenizer_dir):
         assert r["ids"] == (None if text is None else whole.encode(text)) and r["back"] == text
 
 
+@pytest.mark.parametrize("has_paths", [True, False])
+def test_giant_texts_with_blank_marks_stay_whole(spark, scratch, monkeypatch, has_paths):
+    import sentencepiece as library
+
+    model = f"{scratch}/small.model"
+    with open(model, "wb") as file:
+        library.SentencePieceTrainer.train(
+            sentence_iterator=iter([_text(i) for i in range(20)]), model_writer=file, model_type="bpe", vocab_size=330, byte_fallback=True,
+            normalization_rule_name="identity", remove_extra_whitespaces=False, split_by_whitespace=False, minloglevel=2,
+        )
+    if not has_paths:
+        monkeypatch.setattr(sentencepiece.Pieces, "reaches", lambda self, text, cut: [1])
+    texts = [_text(1, 600).replace(" ", "▁"), "▁" + _text(2, 600), _text(3, 600)]
+    encoded = sentencepiece.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, giant_chars=1000, chunk_chars=200)
+    whole = library.SentencePieceProcessor(model_file=model)
+    assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: whole.encode(t) for i, t in enumerate(texts)}
+
+
 # --- language ---------------------------------------------------------------
 
 
