@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrolake.llm import lexical_search
 from petrolake.llm.common import read_table
 from petrolake.llm.language_id import fit_language_model, language_column
 from petrolake.llm.packing import pack_documents
 from petrolake.llm.quality_classifier import classify_quality
 from petrolake.llm.quality_rules import quality_rules
 from petrolake.llm.sentencepiece import decode_column, encode_documents
+from petrolake.llm.sharding import shard_documents
 from petrolake.llm.simhash import simhash_groups
 from petrolake.llm.surrogates import pseudonymise
 from petrolake.llm.topk import nearest_vectors
@@ -69,3 +71,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document; shards have equal bytes and copies stay together."""
+    placed = shard_documents(read_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
