@@ -32,12 +32,17 @@ SEQUENCE = SEGMENT = 64
 WORDS_AT_ONCE, REMEMBERED = 400_000, 400_000
 
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; raised digits and fractions are none."""
+    return any(map(str.isalpha, text))
 
 
 def normal_form(word: str) -> str:
-    """The word in lower case without digits and punctuation at its ends."""
-    return _EDGES.sub("", word).lower()
+    """The word in lower case without digits and punctuation at its ends; empty without a letter."""
+    form = _EDGES.sub("", word).lower()
+    return form if has_letter(form) else ""
 
 
 def word_features(words: list[str], lexicon: set[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -244,7 +249,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
             group: list[int] = []
             size = 0
             for i, value in enumerate(texts):
-                if scored is not None and isinstance(value, str) and _LETTER.search(value):
+                if scored is not None and isinstance(value, str) and has_letter(value):
                     group.append(i)
                     size += len(value) // 5
                 if group and (size > WORDS_AT_ONCE or i == len(texts) - 1):

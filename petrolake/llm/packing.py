@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,16 +68,20 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's pieces (``PIECES``); NULL texts count as empty and hold the end token only."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_bpe(tokenizer_dir)
         for batch in batches:
-            rows = []
-            for key, value in zip(batch["doc_id"], batch["text"]):
+            owners, rows = [], []
+            for at, value in enumerate(batch["text"].to_pylist()):
                 ids = token_bytes(encoding, value or "") + END_OF_DOCUMENT.to_bytes(4, "little")
-                rows += [(key, k, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)])) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+                own = [(k, start, n, zlib.crc32(ids[4 * start : 4 * (start + n)])) for k, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
+                owners += [at] * len(own)
+                rows += own
+            numbers = np.array(rows, np.int64).reshape(-1, 4).T
+            columns = [batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(numbers[0], pa.int32()), *map(pa.array, numbers[1:])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(pieces, PIECES)
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pieces, PIECES)
 
 
 def pack_documents(
@@ -95,12 +99,13 @@ def pack_documents(
     total = pieces.agg(F.sum("length")).first()[0] or 0
     shares = 1 + total // TOKENS_PER_SHARE
 
-    def place(share: pd.DataFrame) -> pd.DataFrame:
-        share = share.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
+    def place(share: pa.Table) -> pa.Table:
+        share = share.sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")])
         sequence, offset = pack(share["length"].to_numpy(), capacity)
-        return share.assign(sequence_id=sequence * shares + share["share"], offset=offset).drop(columns="share")
+        numbers = pa.array(sequence * shares + share["share"].to_numpy()), pa.array(offset)
+        return share.drop_columns("share").append_column("sequence_id", numbers[0]).append_column("offset", numbers[1])
 
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)))
-    packed = dealt.where(F.col("length") < capacity).groupBy("share").applyInPandas(place, PLACED)
+    dealt = pieces.withColumn("share", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)))
+    packed = dealt.where(F.col("length") < capacity).groupBy("share").applyInArrow(place, PLACED)
     full = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     return packed.union(full)

@@ -30,12 +30,17 @@ def shared_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(parting == 0, F.size(same)).otherwise(parting - 1).cast("int")
 
 
+def escaped(text: Column) -> Column:
+    """A text in which no mark can start: between ``<`` and ``|`` comes one more backslash."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+
+
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("user")), F.lit(TURN_BODY))
+    return F.concat(F.lit(TURN_START), F.translate(F.coalesce(turn["role"], F.lit("user")), "<|>\n", ""), F.lit(TURN_BODY))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(TURN_END))
+    return F.concat(escaped(F.coalesce(turn["text"], F.lit(""))), F.lit(TURN_END))
 
 
 def _masked(turns: Column, skip: Column) -> Column:
@@ -53,8 +58,9 @@ def format_preferences(pairs: DataFrame, pair_id: str = "pair_id", chosen: str =
     rendered once) and ``chosen`` and ``rejected``, each a list of parts
     ``(text, learn)`` that follow the prompt.  A NULL conversation counts as an
     empty one, a NULL role as the user's, a NULL text as empty.  Equal
-    conversations leave no completion, and both lists are empty.  Other columns
-    are ignored; repeated rows stay.
+    conversations leave no completion, and both lists are empty.  Marks inside
+    a text are escaped, so it cannot open a turn of its own.  Other columns are
+    ignored; repeated rows stay.
     """
     none = F.array().cast("array<struct<role:string,text:string>>")
     rows = pairs.select(F.col(pair_id).alias("pair_id"), F.coalesce(F.col(chosen), none).alias("c"), F.coalesce(F.col(rejected), none).alias("r"))

@@ -4,6 +4,10 @@ Two histograms of each document are compared with the same histograms of every
 language in the corpus: character classes, and common words.  The distance is
 the Jensen-Shannon distance (base 2, so 0 to 1) to the closest language.  Prose
 lies near its language; tables, symbol noise and shouting do not.
+
+A text with too few common words of any language is in none of them.  It is
+compared by what languages share: how much of it are small letters of any
+script, capitals, digits, blanks and signs, and how many words have letters.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ SPACES = " \t\n\r\x0b\x0c"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Words of at most so many bytes can be common words; this bounds what is counted.
-COMMON_WORD_BYTES = 6
+#: Words of at most so many characters can be common words; this bounds what is counted.
+COMMON_WORD_CHARACTERS = 6
 #: A word is common if it makes up this share of its language's words or more.
 COMMON_WORD_SHARE = 0.004
 #: A label needs so many words, and so many common words without symbols, to be the reference of a language.
@@ -45,6 +49,8 @@ MIN_COMMON_WORDS = 5
 #: Texts with fewer characters or words than these have no steady histogram and are not judged by it.
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 50
+#: A text is in a language if it holds this share or more of the common words that are usual there.
+SHARE_OF_USUAL_WORDS = 0.5
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.45
 
@@ -99,7 +105,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
                 words = utf8_words(value)
                 if fails_base_rules(len(words), repeated_words(words)):
                     continue
-                counts[language].update(w for w in words if len(w) <= COMMON_WORD_BYTES)
+                counts[language].update(filter(is_short, words))
                 counts[language][b""] += len(words)
                 classes[language] = classes.get(language, 0) + class_histogram(value)
         for language, counted in counts.items():
@@ -122,12 +128,27 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     return LanguageReferences(*({x: found_of[x] for x in languages} for found_of in (found.classes, found.words)))
 
 
+def is_short(word: bytes) -> bool:
+    """Whether a word may be a common one."""
+    return len(word) <= COMMON_WORD_CHARACTERS or len(word) <= 4 * COMMON_WORD_CHARACTERS and len(word.decode("utf-8", "replace")) <= COMMON_WORD_CHARACTERS
+
+
+def any_script(classes: np.ndarray) -> np.ndarray:
+    """Histogram of character classes with the letters of other scripts among the small ones."""
+    return np.concatenate([classes[..., :1] + classes[..., -1:], classes[..., 1:-1]], axis=-1)
+
+
 def is_plain_word(word: bytes) -> bool:
     """Whether a word has a letter and no symbol."""
     text = word.decode("utf-8", "replace")
     return any(map(str.isalpha, text)) and not set(text) & _SYMBOL_CLASSES
 
 
+def is_worded(word: bytes) -> bool:
+    """Whether a word has a letter of any script."""
+    return word.isalpha() or any(map(str.isalpha, word.decode("utf-8", "replace")))
+
+
 def fails_base_rules(n_words: int, n_repeat_words: int) -> bool:
     """Whether a text is too short or repeats itself too much."""
     return n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
@@ -176,12 +197,12 @@ def rule_verdicts(text: Column, references: LanguageReferences) -> Column:
     """
     languages = sorted(references.classes)
     slots = {word: k for k, word in enumerate(sorted({w for x in references.words.values() for w in x}), 1)}
-    profiles = {}
+    profiles = []
     for language in languages:
         common = references.words.get(language, {})
-        own = np.array([slots[w] for w in common], int)
-        shares = np.array(list(common.values()))
-        profiles[language] = (np.array(references.classes[language]), own, np.append(shares, max(0.0, 1 - shares.sum())))
+        plain = np.array([is_plain_word(w) for w in common], bool)
+        own, shares = np.array([slots[w] for w in common], int), np.array(list(common.values()))
+        profiles.append((np.array(references.classes[language]), own, np.append(shares, max(0.0, 1 - shares.sum())), plain, shares[plain].sum()))
 
     @F.pandas_udf(RESULT)
     def judge(texts: pd.Series) -> pd.DataFrame:
@@ -197,13 +218,19 @@ def rule_verdicts(text: Column, references: LanguageReferences) -> Column:
             common[at] = np.bincount(np.array([slots.get(w, 0) for w in words], int), minlength=len(slots) + 1)
         out = pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"])
         if languages:
-            by_class = np.min([js_distance(classes, p[0]) for p in profiles.values()], axis=0)
-            out["class_distance"] = pd.Series(by_class).where(classes.sum(axis=1) >= MIN_CHARS_FOR_CLASSES)
-            by_word = []
-            for _, own, shares in profiles.values():
+            by_class, by_word = np.full((2, len(profiles), len(texts)), np.inf)
+            for k, (reference, own, shares, plain, usual) in enumerate(profiles):
                 mine = common[:, own]
-                by_word.append(js_distance(np.column_stack([mine, common.sum(axis=1) - mine.sum(axis=1)]), shares))
-            out["word_distance"] = pd.Series(np.min(by_word, axis=0)).where(out["n_words"] >= MIN_WORDS_FOR_COMMON)
+                spoken = mine[:, plain].sum(axis=1) >= SHARE_OF_USUAL_WORDS * usual * common.sum(axis=1)
+                by_class[k, spoken] = js_distance(classes[spoken], reference)
+                by_word[k, spoken] = js_distance(np.column_stack([mine, common.sum(axis=1) - mine.sum(axis=1)])[spoken], shares)
+            by_class, by_word = by_class.min(axis=0), by_word.min(axis=0)
+            for at in np.flatnonzero(np.isinf(by_word)):  # in no language with a reference
+                with_letters = sum(map(is_worded, utf8_words(texts.iloc[at])))
+                by_word[at] = js_distance(np.array([with_letters, common[at].sum() - with_letters]), np.array([1, 0]))
+                by_class[at] = min(js_distance(any_script(classes[at]), any_script(p[0])) for p in profiles)
+            out["class_distance"] = pd.Series(by_class).where(classes.sum(axis=1) >= MIN_CHARS_FOR_CLASSES)
+            out["word_distance"] = pd.Series(by_word).where(out["n_words"] >= MIN_WORDS_FOR_COMMON)
         else:
             out["class_distance"] = out["word_distance"] = np.nan
         out["kept"] = ~out["base_failed"] & ~(out["class_distance"] > MAX_CLASS_DISTANCE) & ~(out["word_distance"] > MAX_WORD_DISTANCE)

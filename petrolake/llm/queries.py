@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ SURROGATE_KEY = "spark.petrolake.surrogateKey"
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY, "petrolake")
+    """The key set for the surrogates; without one the session draws its own and keeps it."""
+    if not spark.conf.get(SURROGATE_KEY, ""):
+        spark.conf.set(SURROGATE_KEY, secrets.token_hex(32))
+    return spark.conf.get(SURROGATE_KEY)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Built from column functions only.  A keyed hash of the found value drives the
 replacement, so a value gets the same surrogate wherever it appears and nobody
 without the key can link the two.  Letters become letters of the same script
 and case, digits become digits, separators stay.  Known given names become names
-of the same gender and script, all other names made-up ones.
+of the same gender and script.  All other names become made-up ones that keep
+their last letter, which in many languages shows the gender.
 
 People are found by a known given name before another name, and by what stands
 before a name: a title, a label such as "Name:", or the closing of a letter.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.llm.common import stored
+from petrolake.llm.common import stored, whole_row
 
 #: Given names by gender and script; found where another name follows.
 GIVEN_NAMES = {
@@ -79,7 +80,7 @@ _PHONES = (
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
-    "secret": rf"(?=[TtPpSsAa])(?<!\p{{L}}){SECRET_LABEL}[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
+    "secret": rf"(?=[TtPpSsAa])(?<!\p{{L}}){SECRET_LABEL}(?=[_+/-]*+[A-Za-z0-9])[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9+])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -185,18 +186,21 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     card = F.concat(F.substring(same_format(value, none), F.lit(1), F.length(value) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
     email = F.concat(same_format(F.substring_index(value, "@", 1), none), more(ALPHABETS[0]), F.lit("@"), F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), draw(none, 3) + 1))
-    ip = F.concat_ws(".", *[draw(F.lit(-k), 254) + 1 for k in range(1, 5)])
+    port = more(ALPHABETS[2])
+    ip = F.concat(F.concat_ws(".", *[draw(F.lit(-k), 254) + 1 for k in range(1, 5)]), F.when(port != "", F.concat(F.lit(":"), port)).otherwise(""))
+    ending = F.substring(value, F.length(value), F.lit(1))
+    other_name = same_format(F.substring(value, F.lit(1), F.length(value) - 1), none, SPOKEN, OTHER_LETTERS)
     country_code = F.length(F.regexp_extract(value, r"^\+[0-9]{1,3}[ (.-]", 0))
     return (
         F.when(kind == "name", _other_name(value, key))
         .when(kind == "email", email)
         .when(kind == "ip", ip)
-        .when(kind == "card", card)
+        .when(kind == "card", F.concat(card, more(ALPHABETS[2])))
         .when(kind == "phone", F.concat(same_format(value, country_code), more(ALPHABETS[2])))
-        .when(kind == "other name", F.concat(same_format(value, none, SPOKEN, OTHER_LETTERS), more(SPOKEN[0])))
-        .when(value.startswith("AKIA"), same_format(value, F.lit(4)))
-        .when(F.regexp_like(value, F.lit("^[0-9a-f]+$")), same_format(value, none, ("abcdef", "0123456789")))
-        .otherwise(same_format(value, none))
+        .when(kind == "other name", F.concat(other_name, more(SPOKEN[0]), ending))
+        .when(value.startswith("AKIA"), F.concat(same_format(value, F.lit(4)), more(ALPHABETS[1])))
+        .when(F.regexp_like(value, F.lit("^[0-9a-f]+$")), F.concat(same_format(value, none, ("abcdef", "0123456789")), more("abcdef")))
+        .otherwise(F.concat(same_format(value, none), more(ALPHABETS[2])))
     )
 
 
@@ -235,25 +239,20 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Surrogates hold for the whole table: equal values get equal surrogates and
     different values different ones.  NULL and empty texts stay as they are,
     repeated rows get the same text.  Texts without any sign of personal data
-    are passed through without a shuffle; the others meet their surrogates in a
-    join on the hash of the text.
+    are passed through without a shuffle.  The others are searched once: what
+    lies between the found values is stored, and the surrogates are woven in.
     """
-    body, signs = F.col(text), F.coalesce(F.regexp_like(F.col(text), F.lit(HINT)), F.lit(False))
+    body = F.col(text)
+    signs = F.coalesce(F.regexp_like(body, F.lit(HINT)), F.lit(False))
     text_key = F.concat_ws("-", F.xxhash64(body), F.xxhash64(F.lit(1), body))
-    found = docs.where(signs).select(text_key.alias("text_key"), found_values(body).alias("found")).where(F.size("found") > 0)
-    found = stored(found.groupBy("text_key").agg(F.first("found").alias("found")), "found")
+    found = docs.where(signs).select(text_key.alias("text_key"), body.alias("body"), found_values(body).alias("found")).where(F.size("found") > 0)
+    cut = F.struct("found", F.split("body", pattern_of(F.col("body")), -1).alias("between"))
+    found = stored(found.groupBy("text_key").agg(F.first(cut).alias("cut")).select("text_key", "cut.*"), "found")
     one = found.select("text_key", F.posexplode("found").alias("at", "raw")).select("text_key", "at", secret_label(F.col("raw")).alias("label"), without_label(F.col("raw")).alias("value"))
     named = distinct_surrogates(one.select("value").distinct(), key)
-    lists = (
-        one.join(named, "value")
-        .groupBy("text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("at", F.concat("label", "surrogate").alias("new")))).alias("list"))
-        .select(F.col("text_key").alias("_text_key"), F.col("list.new").alias("_new"))
-    )
-    marked = docs.where(signs).select(F.struct(*docs.columns).alias("_row"), text_key.alias("_own_key"), body.alias("_body"))
-    joined = marked.join(lists, F.col("_own_key") == F.col("_text_key"), "left")
-    between = F.split("_body", pattern_of(F.col("_body")), -1)
-    woven = F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.get("_new", at), F.lit("")))), "")
-    replaced = joined.select("_row.*", F.when(F.col("_new").isNull(), F.col("_body")).otherwise(woven).alias("_woven"))
-    replaced = replaced.select(*[F.col("_woven").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns])
-    return docs.where(~signs).union(replaced)
+    lists = one.join(named, "value").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", F.concat("label", "surrogate").alias("new")))).alias("list"))
+    woven = F.array_join(F.transform("between", lambda part, at: F.concat(part, F.coalesce(F.get("list.new", at), F.lit("")))), "")
+    replaced = found.join(lists, "text_key").select("text_key", woven.alias("woven"))
+    rows = docs.where(signs).select(whole_row(docs).alias("row"), text_key.alias("text_key"), body.alias("body")).join(replaced, "text_key", "left")
+    new = [F.coalesce("woven", "body").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return docs.where(~signs).union(rows.select(*new))

@@ -8,6 +8,7 @@ import html
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,21 +18,64 @@ RECORDS = "record_id string, warc_type string, refers_to string, target_uri stri
 #: What follows each record in a file.
 RECORD_END = "\r\n\r\n"
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.S | re.I)
-_BREAK = re.compile(r"<(?:br|hr|/?(?:address|article|aside|blockquote|dd|div|dl|dt|footer|h[1-6]|header|li|main|nav|ol|p|pre|section|table|title|tr|ul))\b[^>]*>", re.I)
-_CELL = re.compile(r"</t[dh]\s*>", re.I)
-_TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+#: What a tag starts with, and its name.
+_TAG_START = re.compile(r"<(?:(/?[A-Za-z][^\s/>]*)|[!?])")
+#: Elements whose content is not shown, and what closes them.
+_UNSEEN = {name: re.compile(f"</{name}", re.I) for name in ("script", "style", "template", "noscript")}
+_BLOCKS = (
+    "address article aside blockquote dd div dl dt footer h1 h2 h3 h4 h5 h6 header li main nav ol p pre section table title tr ul"
+).split()
+#: What stands for a tag in the text.
+_SHOWN_AS = {"br": "\n", "hr": "\n", "/td": " ", "/th": " "} | {slash + name: "\n" for name in _BLOCKS for slash in ("", "/")}
+_HREF = re.compile(r"\shref\s*=\s*[\"']?[^\"'\s>]", re.I)
 
 
-def plain_text(page: str) -> str:
-    """What a page shows, one line per block, without markup and surplus blanks."""
-    shown = _TAG.sub("", _CELL.sub(" ", _BREAK.sub("\n", _UNSEEN.sub("", page))))
+@dataclass
+class Page:
+    """What a page shows."""
+
+    text: str
+    title: str | None
+    links: int
+
+
+def _lines(shown: str) -> str:
     lines = (" ".join(line.split()) for line in html.unescape(shown).split("\n"))
     return "\n".join(filter(None, lines))
 
 
+def read_page(page: str) -> Page:
+    """Text of a page, one line per block, its title and its number of links.
+
+    Reads from tag to tag and never looks twice at the same place, so the time
+    grows with the page's length whatever it holds.  A comment, or an element
+    that is not shown, goes on to the end of the page if nothing closes it.
+    """
+    shown: list[str] = []
+    at, links, title_from, title = 0, 0, None, None
+    while tag := _TAG_START.search(page, at):
+        shown.append(page[at : tag.start()])
+        comment = page.startswith("<!--", tag.start())
+        end = page.find("-->" if comment else ">", tag.end())
+        if end < 0:  # no later tag ends either
+            at = len(page) if comment else tag.start()
+            break
+        at = end + (3 if comment else 1)
+        name = (tag[1] or "").lower()
+        shown.append(_SHOWN_AS.get(name, ""))
+        if name == "a":
+            links += _HREF.search(page, tag.end(), end) is not None
+        elif name == "title" and title is None and title_from is None:
+            title_from = len(shown)
+        elif name == "/title" and title is None and title_from is not None:
+            title = _lines("".join(shown[title_from:-1])).replace("\n", " ")
+        elif name in _UNSEEN:
+            closing = _UNSEEN[name].search(page, at)
+            at = closing.start() if closing else len(page)
+    shown.append(page[at:])
+    return Page(_lines("".join(shown)), title, links)
+
+
 def digest(data: str) -> str:
     """Labelled SHA-1 in base 32, as WARC files usually have it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data.encode("utf-8", "replace")).digest()).decode()
@@ -84,11 +128,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for source in batch.astype(object).where(batch.notna(), None).itertuples():
                 headers, page = split_http(source.block or "")
                 source_digest = source.payload_digest or digest(page)
-                text = _record("conversion", source, "text/plain; charset=utf-8", plain_text(page), source_digest)
-                title = _TITLE.search(page)
+                seen = read_page(page)
+                text = _record("conversion", source, "text/plain; charset=utf-8", seen.text, source_digest)
                 fields = [f"http-{'header' if k else 'status'}: {line}" for k, line in enumerate(headers)]
-                fields += [f"source-payload-digest: {source_digest}", f"conversion-record: {text[0]}", f"outlinks: {len(_LINK.findall(page))}"]
-                fields += [f"title: {plain_text(title[1]).replace(chr(10), ' ')}"] if title else []
+                fields += [f"source-payload-digest: {source_digest}", f"conversion-record: {text[0]}", f"outlinks: {seen.links}"]
+                fields += [f"title: {seen.title}"] if seen.title is not None else []
                 about = _record("metadata", source, "application/warc-fields", "".join(f"{x}\r\n" for x in fields), source_digest)
                 out += [about, text]
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RECORDS.split(", ")])
