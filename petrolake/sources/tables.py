@@ -3,8 +3,8 @@
 A :class:`Lake` names one root and one format; tables live at
 ``<root>/<layer>/<table>``.  Parquet is the default.  Any format Spark can load
 by name (``delta``, ``iceberg`` ...) is passed through unchanged when its
-connector is on the classpath.  Read tables with :func:`read_table`: plain
-files lie in a subfolder that changes with every replacement.
+connector is on the classpath.  Tables of plain files lie directly at their
+location, where other tools can read them too.
 """
 
 from __future__ import annotations
@@ -33,10 +33,6 @@ class UnsafeOverwrite(ValueError):
 
 #: Formats stored as plain files.  Others, such as delta, replace a table safely by themselves.
 FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
-#: A table of plain files keeps its content in one of two subfolders and is replaced in the other.
-SLOTS = ("_a", "_b")
-
-
 def _hadoop(spark: SparkSession, uri: str):
     """File system and qualified path of a location."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
@@ -44,33 +40,38 @@ def _hadoop(spark: SparkSession, uri: str):
     return fs, fs.makeQualified(path)
 
 
-def _current_slot(spark: SparkSession, uri: str) -> str | None:
-    """The slot whose write finished last; None if the location has no finished slot."""
-    finished = []
-    for slot in SLOTS:
-        fs, mark = _hadoop(spark, f"{uri}/{slot}/_SUCCESS")
-        if fs.exists(mark):
-            finished.append((fs.getFileStatus(mark).getModificationTime(), slot))
-    return max(finished)[1] if finished else None
+def _beside(uri: str, what: str) -> str:
+    """A hidden folder next to a table; Spark skips names with an underscore."""
+    parent, slash, name = uri.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.{what}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _hadoop(spark, source)
+    if not fs.rename(path, _hadoop(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def table_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` holds a finished table; a first write that broke off does not count.
+
+    A replacement that stopped between its two renames is undone first.
+    """
+    fs, path = _hadoop(spark, uri)
+    before = _beside(uri, "before")
+    if not fs.exists(path) and fs.exists(_hadoop(spark, before)[1]):
+        _rename(spark, before, uri)
+    return fs.exists(path)
 
 
 def read_table(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame:
     """The content of the table at ``uri`` after its latest successful write.
 
     A missing location or an unknown format raises; it never reads as empty.
-    Files that something else put straight into the location are read as well,
-    until the table is first replaced.
     """
-    slot = _current_slot(spark, uri) if fmt in FILE_FORMATS else None
-    return spark.read.format(fmt).load(f"{uri}/{slot}" if slot else uri)
-
-
-def table_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether ``uri`` holds a finished table; a first write that broke off does not count."""
-    fs, path = _hadoop(spark, uri)
-    if not fs.exists(path):
-        return False
-    return _current_slot(spark, uri) is not None or any(f.getPath().getName() not in SLOTS for f in fs.listStatus(path))
+    if fmt in FILE_FORMATS:
+        table_exists(spark, uri)
+    return spark.read.format(fmt).load(uri)
 
 
 def ensure_folder(spark: SparkSession, uri: str) -> str:
@@ -102,12 +103,24 @@ def reads_from(df: DataFrame, uri: str) -> bool:
 def replace_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:
     """Replace the table at ``uri``; ``df`` may read its present content.
 
-    Plain files are written next to the present ones, which stay the table's
-    content until the write has finished.
+    Plain files are written next to the table and take its place by renaming
+    once the write has finished.  The content before that stays in a hidden
+    folder, which the next replacement writes over.  Whether a write finished
+    never depends on marks or times of files.
     """
-    if fmt in FILE_FORMATS:
-        uri = f"{uri}/{SLOTS[_current_slot(df.sparkSession, uri) == SLOTS[0]]}"
-    df.write.format(fmt).mode("overwrite").save(uri)
+    if fmt not in FILE_FORMATS:
+        df.write.format(fmt).mode("overwrite").save(uri)
+        return
+    spark, spare, before = df.sparkSession, _beside(uri, "spare"), _beside(uri, "before")
+    replaced = table_exists(spark, uri)
+    if _hadoop(spark, uri)[0].exists(_hadoop(spark, before)[1]):  # the last replacement stopped before its end
+        _rename(spark, before, spare)
+    df.write.format(fmt).mode("overwrite").save(spare)
+    if replaced:
+        _rename(spark, uri, before)
+    _rename(spark, spare, uri)
+    if replaced:
+        _rename(spark, before, spare)
 
 
 def write_table(df: DataFrame, uri: str, fmt: str = "parquet") -> None:

@@ -4,14 +4,12 @@ Ingestion (:func:`start_readings_ingest`) turns reading messages into a
 bronze readings table that holds each ``reading_id`` exactly once, as its
 first-arrived copy, however the stream is cut into batches and restarted:
 
-1. the stream keeps the first-arrived copy of each reading id in Spark's keyed
-   state and passes on that copy for every id a micro-batch touches, whatever
-   else later copies carry;
-2. readings already stored are removed by an anti-join against bronze.
-   Bronze is partitioned by the UTC day of ``read_at``, so only the days
-   present in the batch are scanned, never the whole history;
-3. the rest is appended.  A batch replayed after a failure finds its rows
-   already stored, so the append is idempotent.
+1. a micro-batch is reduced to the first-arrived copy of each id;
+2. ids already stored are removed by an anti-join against bronze, which reads
+   its id column and nothing else, so a reused id counts once whatever day it
+   claims.  The stream itself keeps no state;
+3. the rest is appended, partitioned by the UTC day of ``read_at``.  A batch
+   replayed after a failure finds its rows already stored.
 
 Derived streams read the bronze folder as a file stream (each bronze file
 holds distinct, first-arrived readings) and keep their own tables:
@@ -35,7 +33,7 @@ from petrolake.functions.numeric import measured
 from petrolake.functions.timeparts import utc_day, utc_hour_start
 from petrolake.operators import telemetry as tel
 from petrolake.schemas import INGESTED_AT, READING_COLUMNS, READING_SCHEMA
-from petrolake.sources.tables import ensure_folder, read_table, replace_table, table_exists
+from petrolake.sources.tables import FILE_FORMATS, ensure_folder, read_table, replace_table, table_exists
 from petrolake.streaming.files import file_stream
 
 READ_DAY = "read_day"
@@ -50,22 +48,23 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-def append_new_readings(spark: SparkSession, batch: DataFrame, bronze_path: str) -> None:
-    """Append the readings of ``batch`` that bronze does not hold yet."""
+def append_new_readings(spark: SparkSession, batch: DataFrame, bronze_path: str, fmt: str = "parquet", ids_repeat_day: bool = False) -> None:
+    """Append the readings of ``batch`` whose ids bronze does not hold yet."""
     counted = tel.first_copies(batch).withColumn(READ_DAY, utc_day("read_at")).persist()
     try:
+        fresh = counted
         if table_exists(spark, bronze_path):
-            # The distinct event days of one micro-batch: a short list that
-            # turns into partition filters on the bronze scan.
-            days = [r[READ_DAY] for r in counted.select(READ_DAY).distinct().collect()]
-            stored = spark.read.schema(BRONZE_READING_SCHEMA).parquet(bronze_path).where(F.col(READ_DAY).isin(days))
-            fresh = counted.join(stored.select(READ_DAY, "reading_id"), [READ_DAY, "reading_id"], "left_anti")
-        else:
-            fresh = counted
+            stored = stored_readings(spark, bronze_path, fmt)
+            if ids_repeat_day:
+                # The distinct event days of one micro-batch: a short list that
+                # turns into partition filters on the bronze scan.
+                days = [r[READ_DAY] for r in counted.select(READ_DAY).distinct().collect()]
+                stored = stored.where(F.col(READ_DAY).isin(days))
+            fresh = counted.join(stored.select("reading_id"), "reading_id", "left_anti")
         out = fresh.select(*READING_COLUMNS, F.current_timestamp().alias(INGESTED_AT), READ_DAY)
         # Rebalance on the day so each day lands in few files; adaptive
         # execution still splits a day that holds a large share of the batch.
-        out.hint("rebalance", READ_DAY).write.mode("append").partitionBy(READ_DAY).parquet(bronze_path)
+        out.hint("rebalance", READ_DAY).write.format(fmt).mode("append").partitionBy(READ_DAY).save(bronze_path)
     finally:
         counted.unpersist()
 
@@ -78,36 +77,34 @@ def start_readings_ingest(
     pattern: str | None = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    strict: bool = True,
+    ids_repeat_day: bool = False,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Stream reading messages into the de-duplicated bronze readings table.
 
     Messages are expected in the order of ``arrived_at``.  Copies with equal
-    arrival times count as the one seen in the earliest batch.  The keyed state
-    grows with the number of distinct ids.  Where senders never reuse an id for
-    another reading, copies repeat their ``read_at``; ``strict=False`` then
-    gives the same table without any state.
+    arrival times count as the one seen in the earliest batch.  ``fmt`` is the
+    table format of bronze.  Where senders never reuse an id for a reading of
+    another day, ``ids_repeat_day=True`` gives the same table and looks for
+    stored copies in the days of the batch only.
     """
     messages = file_stream(spark, source_folder, READING_SCHEMA, pattern, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new_readings(batch.sparkSession, batch, bronze_path)
-
-    if strict:
-        # The time of the micro-batch comes second, so that a copy already stored wins a tie.
-        order = F.struct("arrived_at", "_batch_time", *[c for c in READING_COLUMNS if c != "arrived_at"])
-        timed = messages.withColumn("_batch_time", F.current_timestamp())
-        earliest = timed.groupBy("reading_id").agg(F.min_by(F.struct(*READING_COLUMNS), order).alias("_copy"))
-        writer = earliest.select("_copy.*").writeStream.outputMode("update")
-    else:
-        writer = messages.writeStream
-    writer = writer.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+        append_new_readings(batch.sparkSession, batch, bronze_path, fmt, ids_repeat_day)
+
+    return _trigger(messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), available_now).start()
+
+
+def stored_readings(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
+    """The bronze readings table with all stored columns."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(BRONZE_READING_SCHEMA) if fmt in FILE_FORMATS else reader).load(bronze_path)
 
 
-def read_bronze_readings(spark: SparkSession, bronze_path: str) -> DataFrame:
+def read_bronze_readings(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
     """The bronze readings table with its declared columns."""
-    return spark.read.schema(BRONZE_READING_SCHEMA).parquet(bronze_path).select(*BRONZE_READING_COLUMNS)
+    return stored_readings(spark, bronze_path, fmt).select(*BRONZE_READING_COLUMNS)
 
 
 def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
@@ -124,9 +121,9 @@ def read_hourly_stats(spark: SparkSession, stats_path: str) -> DataFrame:
     )
 
 
-def bronze_reading_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New bronze reading files as a stream."""
-    return file_stream(spark, ensure_folder(spark, bronze_path), BRONZE_READING_SCHEMA, None, max_files_per_trigger)
+def bronze_reading_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """New bronze readings as a stream; ``fmt`` is the table format of bronze."""
+    return file_stream(spark, ensure_folder(spark, bronze_path), BRONZE_READING_SCHEMA, None, max_files_per_trigger, fmt)
 
 
 def start_late_readings(
@@ -137,10 +134,11 @@ def start_late_readings(
     late_after: _dt.timedelta = tel.LATE_AFTER,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Append readings that arrived more than ``late_after`` after they were taken."""
-    late = tel.late_rows(bronze_reading_stream(spark, bronze_path, max_files_per_trigger), late_after)
-    writer = late.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", late_path)
+    """In the table format ``fmt``, append readings that arrived more than ``late_after`` after they were taken."""
+    late = tel.late_rows(bronze_reading_stream(spark, bronze_path, max_files_per_trigger, fmt), late_after)
+    writer = late.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", late_path)
     return _trigger(writer, available_now).start()
 
 
@@ -151,18 +149,19 @@ def start_quarantine(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Append readings whose pressure fails the positive-pressure rule."""
-    rejected = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.pressure_valid()).select(*READING_COLUMNS)
+    """In the table format ``fmt``, append readings whose pressure fails the positive-pressure rule."""
+    rejected = bronze_reading_stream(spark, bronze_path, max_files_per_trigger, fmt).where(~tel.pressure_valid()).select(*READING_COLUMNS)
     writer = (
-        rejected.writeStream.format("parquet")
+        rejected.writeStream.format(fmt)
         .option("checkpointLocation", checkpoint)
         .option("path", quarantine_path)
     )
     return _trigger(writer, available_now).start()
 
 
-def merge_latest(spark: SparkSession, latest: DataFrame, state_path: str) -> None:
+def merge_latest(spark: SparkSession, latest: DataFrame, state_path: str, fmt: str = "parquet") -> None:
     """Fold per-well latest readings into the current-state table.
 
     "Latest" is a maximum over ``(read_at, reading_id)``, so merging the same
@@ -172,8 +171,8 @@ def merge_latest(spark: SparkSession, latest: DataFrame, state_path: str) -> Non
     """
     latest = latest.select(*tel.STATE_COLUMNS)
     if table_exists(spark, state_path):
-        latest = tel.latest_state_of(read_table(spark, state_path).select(*tel.STATE_COLUMNS).unionByName(latest))
-    replace_table(latest, state_path)
+        latest = tel.latest_state_of(read_table(spark, state_path, fmt).select(*tel.STATE_COLUMNS).unionByName(latest))
+    replace_table(latest, state_path, fmt)
 
 
 def start_latest_state(
@@ -183,6 +182,7 @@ def start_latest_state(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep the latest reading per well as new bronze readings arrive.
 
@@ -190,10 +190,10 @@ def start_latest_state(
     current-state table, whose size is bounded by the number of wells; the
     stream keeps no aggregation state of its own.
     """
-    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger)
+    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger, fmt)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, tel.latest_state_of(batch), state_path)
+        merge_latest(batch.sparkSession, tel.latest_state_of(batch), state_path, fmt)
 
     writer = readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -224,13 +224,13 @@ def hourly_partials(counted: DataFrame) -> DataFrame:
     )
 
 
-def merge_hourly(spark: SparkSession, partials: DataFrame, stats_path: str, batch_id: int) -> None:
+def merge_hourly(spark: SparkSession, partials: DataFrame, stats_path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Store one micro-batch's hourly sums under its batch id.
 
     Reading adds the batches up.  A batch that is replayed after a failure
     overwrites only itself, so no reading counts twice.
     """
-    partials.select(*HOUR_KEYS, *HOUR_SUMS).write.mode("overwrite").parquet(f"{stats_path}/{BATCH}={batch_id}")
+    partials.select(*HOUR_KEYS, *HOUR_SUMS).write.format(fmt).mode("overwrite").save(f"{stats_path}/{BATCH}={batch_id}")
 
 
 def start_hourly_stats(
@@ -241,6 +241,7 @@ def start_hourly_stats(
     late_after: _dt.timedelta = tel.LATE_AFTER,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep per-well hourly statistics of in-time readings.
 
@@ -248,10 +249,10 @@ def start_hourly_stats(
     are stored under the batch's id and never rewritten.  The stream keeps no
     aggregation state, so nothing grows with the number of hours seen.
     """
-    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger).where(~tel.is_late(late_after))
+    readings = bronze_reading_stream(spark, bronze_path, max_files_per_trigger, fmt).where(~tel.is_late(late_after))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly(batch.sparkSession, hourly_partials(batch), stats_path, batch_id)
+        merge_hourly(batch.sparkSession, hourly_partials(batch), stats_path, batch_id, fmt)
 
     writer = readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

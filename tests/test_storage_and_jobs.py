@@ -14,6 +14,7 @@ from petrolake.plans.explore import run_sql
 from petrolake.plans.upsert import upsert_silver
 from petrolake.schemas import LANDING_COLUMNS, SchemaMismatch
 from petrolake.sources import Lake, UnsafeOverwrite, read_landing, read_table, write_landing, write_table
+from petrolake.sources.tables import replace_table
 from tests import compare
 
 AT = dt.datetime(2026, 7, 1, 12, 0, 0)
@@ -139,6 +140,36 @@ def test_failed_replacement_keeps_the_old_rows(spark, scratch):
     assert read_table(spark, f"{scratch}/t").count() == 3
 
 
+def test_merges_keep_all_rows_without_success_marks(spark, odd, scratch):
+    landing = read_landing(spark, f"{odd}/well_landing.parquet")
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        uri = f"{scratch}/silver/current"
+        for month in (1, 2, 3, 4, 5, 6):
+            upsert_silver(spark, landing.where(F.month("landed_at") == month), uri)
+        counter = f"{scratch}/counter"
+        for n in (1, 2, 3):
+            replace_table(spark.range(n), counter)
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    whole = f"{scratch}/whole"
+    upsert_silver(spark, landing, whole)
+    assert spark.read.parquet(uri).count() == read_table(spark, whole).count() > 0
+    assert spark.read.parquet(counter).count() == 3  # plain files at the location itself
+
+
+def test_replacement_that_stopped_half_way(spark, scratch):
+    uri = f"{scratch}/table"
+    replace_table(spark.range(1), uri)
+    os.rename(uri, f"{scratch}/_table.before")  # between the two renames
+    assert read_table(spark, uri).count() == 1
+    replace_table(spark.range(2), uri)
+    os.rename(f"{scratch}/_table.spare", f"{scratch}/_table.before")  # before the last one
+    replace_table(read_table(spark, uri).union(spark.range(1)), uri)
+    assert read_table(spark, uri).count() == 3
+
+
 def test_own_input_is_recognised_in_every_spelling(spark, scratch):
     uri = f"{scratch}/with blank/t"
     write_table(spark.range(5), uri)

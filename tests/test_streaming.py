@@ -237,11 +237,11 @@ def test_ingest_in_batches_equals_first_copies(spark, odd, scratch):
     assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, odd))))
 
 
-def test_ingest_without_state_equals_first_copies_where_no_id_is_reused(spark, sf001, scratch):
+def test_ingest_by_day_equals_first_copies_where_no_id_is_reused(spark, sf001, scratch):
     source = f"{scratch}/readings"
     _split(pq.read_table(f"{sf001}/well_readings.parquet"), "arrived_at", 3, source, first=3)
     bronze, ck = f"{scratch}/bronze", f"{scratch}/ck"
-    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, strict=False))
+    run_to_end(tstream.start_readings_ingest(spark, source, bronze, ck, max_files_per_trigger=1, ids_repeat_day=True))
     got = compare.rows_of_spark(tstream.read_bronze_readings(spark, bronze).select(*READING_COLUMNS))
     assert not compare.diff(got, compare.rows_of_spark(tel.first_copies(_raw(spark, sf001))))
 
