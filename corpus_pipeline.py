@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.llm.common import read_table, stored
+from petrolake.llm.common import read_table, stored, whole_row
 from petrolake.llm.packing import pack_documents
 from petrolake.llm.quality_classifier import KEEP_FROM, fit_scorer, quality_score
 from petrolake.llm.quality_rules import language_references, rule_verdicts
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart by a number of their own, as ids may repeat or be missing.
     """
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    numbered = stored(docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")), "numbered")
+    numbered = stored(docs.select(key.alias("key"), whole_row(docs).alias("doc")), "numbered")
     others = simhash_groups(numbered, "key", "doc.text").where("doc_id <> component_id").select("doc_id.row")
     return numbered.join(others, F.col("key.row") == F.col("row"), "left_anti").select("doc.*")
 
