@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from petrolake.operators import dedup, kpis, quality
 from petrolake.operators.engineering import fill_failure_type
+from petrolake.operators.faults import fault_combinations as faults_together
 from petrolake.operators.redelivery import redelivery_changes
 from petrolake.operators.repair import repair_wells
 from petrolake.plans import explore, jobs
@@ -153,6 +154,11 @@ def landing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_quality_report(_landing(spark, data_dir))
 
 
+def fault_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing columns that are often faulty in the same rows."""
+    return faults_together(_landing(spark, data_dir))
+
+
 # --- jobs that write layer tables -----------------------------------------
 
 

@@ -10,15 +10,18 @@ fresh per call and lie below the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petrolake.operators import drawdown
 from petrolake.operators import telemetry as tel
-from petrolake.operators.downtime import pump_stops
+from petrolake.operators.downtime import pump_stops, run_survival
+from petrolake.operators.pressure import pressure_changes, pressure_quantiles, pressure_summaries
 from petrolake.plans.tables import LANDING, READINGS, landing_path, load_readings, table_path
 from petrolake.schemas import READING_SCHEMA
 from petrolake.session import work_dir
 from petrolake.sources.landing import read_landing
-from petrolake.sources.tables import ensure_folder, read_table, table_exists
+from petrolake.sources.tables import ensure_folder, read_table, replace_table, table_exists
+from petrolake.streaming import health_history, silences
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
 from petrolake.streaming.files import run_to_end, stream_location
@@ -90,6 +93,45 @@ def telemetry_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tstream.read_hourly_stats(spark, stats)
 
 
+def telemetry_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms of wells that sent nothing for over a week, as of the latest arrival of any message."""
+    root = work_dir(spark, "telemetry")
+    bronze, alarms = _ingest_readings(spark, data_dir, root), f"{root}/silence"
+    for _ in range(2):
+        run_to_end(silences.start_silence_alarms(spark, bronze, alarms, f"{root}/silence_checkpoint"))
+    readings = load_readings(spark, data_dir)
+    if not table_exists(spark, f"{alarms}/{silences.SPELLS}"):  # no reading has arrived yet
+        return silences.silences(silences.spells_of(readings), None)
+    silences.refresh_alarms(spark, alarms, readings.agg(F.max("arrived_at")).first()[0])
+    return read_table(spark, f"{alarms}/{silences.ALARMS}")
+
+
+def field_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells and mean index per day and failure label, kept as deliveries stream in."""
+    root = work_dir(spark, "health_history")
+    for _ in range(2):
+        folder, pattern = _source(spark, data_dir, LANDING)
+        run_to_end(health_history.start_health_history(spark, folder, f"{root}/health", f"{root}/checkpoint", pattern))
+    return read_table(spark, f"{root}/health/{health_history.HISTORY}")
+
+
+def pressure_quantiles_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pressure quantiles of each well, from stored daily summaries."""
+    uri = f"{work_dir(spark, 'pressure')}/daily_summaries"
+    replace_table(pressure_summaries(load_readings(spark, data_dir)), uri)
+    return pressure_quantiles(read_table(spark, uri), F.trunc("day", "month"), "month")
+
+
+def pressure_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a well's pressure moved to a new lasting level."""
+    return pressure_changes(load_readings(spark, data_dir))
+
+
+def pump_run_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long pumps run before they stop, unfinished runs included."""
+    return run_survival(load_readings(spark, data_dir))
+
+
 def telemetry_pressure_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median well-head pressure per well."""
     return tel.daily_pressure_median(load_readings(spark, data_dir))
