@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from petrolake.operators import dedup, kpis, quality
 from petrolake.operators.engineering import fill_failure_type
 from petrolake.operators.faults import fault_combinations as faults_together
+from petrolake.operators.production import field_production
 from petrolake.operators.redelivery import redelivery_changes
 from petrolake.operators.repair import repair_wells
 from petrolake.plans import explore, jobs
@@ -159,6 +160,11 @@ def fault_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults_together(_landing(spark, data_dir))
 
 
+def field_production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oil that all delivered wells give per month."""
+    return field_production(_landing(spark, data_dir))
+
+
 # --- jobs that write layer tables -----------------------------------------
 
 

@@ -21,7 +21,7 @@ from petrolake.schemas import READING_SCHEMA
 from petrolake.session import work_dir
 from petrolake.sources.landing import read_landing
 from petrolake.sources.tables import ensure_folder, read_table, replace_table, table_exists
-from petrolake.streaming import health_history, silences
+from petrolake.streaming import daily_figures, health_history, silences
 from petrolake.streaming import landing as landing_stream
 from petrolake.streaming import telemetry as tstream
 from petrolake.streaming.files import run_to_end, stream_location
@@ -106,6 +106,19 @@ def telemetry_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{alarms}/{silences.ALARMS}")
 
 
+def telemetry_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings carried through bronze and silver into the gold table of daily field figures."""
+    root = work_dir(spark, "telemetry")
+    silver, gold = f"{root}/silver_readings", f"{root}/daily_figures"
+    bronze = _ingest_readings(spark, data_dir, root)
+    run_to_end(daily_figures.start_silver_readings(spark, bronze, silver, f"{root}/silver_checkpoint"))
+    for _ in range(2):
+        run_to_end(daily_figures.start_daily_figures(spark, silver, gold, f"{root}/gold_checkpoint"))
+    if not table_exists(spark, gold):  # no valid reading has arrived yet
+        daily_figures.refresh_days(spark, tstream.stored_readings(spark, silver), silver, gold)
+    return read_table(spark, gold)
+
+
 def field_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wells and mean index per day and failure label, kept as deliveries stream in."""
     root = work_dir(spark, "health_history")
