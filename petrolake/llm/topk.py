@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP = 5
@@ -113,5 +113,5 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
 
     keys = ["size", "block", "query_block"]
     best = queries.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInPandas(compare, "row long, query_id long, vec_id long, score long")
-    ranked = best.groupBy("row", "query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, top).alias("best"))
-    return ranked.select("query_id", F.posexplode("best").alias("at", "b")).select("query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", (-F.col("b.minus")).alias("score"))
+    place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", place).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
