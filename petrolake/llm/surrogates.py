@@ -245,7 +245,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     body = F.col(text)
     signs = F.coalesce(F.regexp_like(body, F.lit(HINT)), F.lit(False))
     text_key = F.concat_ws("-", F.xxhash64(body), F.xxhash64(F.lit(1), body))
-    found = docs.where(signs).select(text_key.alias("text_key"), body.alias("body"), found_values(body).alias("found")).where(F.size("found") > 0)
+    marked = stored(docs.where(signs).select(text_key.alias("text_key"), whole_row(docs).alias("row")), "marked")
+    own = marked.select("text_key", F.col("row").getField(text).alias("body"))
+    # As the output of a generator the costly search runs once, not again for the filter behind it.
+    found = own.select("text_key", "body", F.explode(F.array(found_values(F.col("body")))).alias("found")).where(F.size("found") > 0)
     cut = F.struct("found", F.split("body", pattern_of(F.col("body")), -1).alias("between"))
     found = stored(found.groupBy("text_key").agg(F.first(cut).alias("cut")).select("text_key", "cut.*"), "found")
     one = found.select("text_key", F.posexplode("found").alias("at", "raw")).select("text_key", "at", secret_label(F.col("raw")).alias("label"), without_label(F.col("raw")).alias("value"))
@@ -253,6 +256,6 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     lists = one.join(named, "value").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", F.concat("label", "surrogate").alias("new")))).alias("list"))
     woven = F.array_join(F.transform("between", lambda part, at: F.concat(part, F.coalesce(F.get("list.new", at), F.lit("")))), "")
     replaced = found.join(lists, "text_key").select("text_key", woven.alias("woven"))
-    rows = docs.where(signs).select(whole_row(docs).alias("row"), text_key.alias("text_key"), body.alias("body")).join(replaced, "text_key", "left")
-    new = [F.coalesce("woven", "body").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
-    return docs.where(~signs).union(rows.select(*new))
+    rows = marked.join(replaced, "text_key", "left")
+    old = F.col("row").getField
+    return docs.where(~signs).union(rows.select(*[F.coalesce("woven", old(c)).alias(c) if c == text else old(c).alias(c) for c in docs.columns]))
