@@ -95,23 +95,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
     blocks, query_blocks = 1 + n // BLOCK_VECTORS, 1 + n_queries // BLOCK_QUERIES
     block, query_block = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(query_blocks))
     everywhere = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-    candidates = rows.select("id", "v", "size", block.alias("block"), everywhere(query_blocks).alias("query_block"))
+    # Both sides come from the same rows; names of their own keep Spark from taking one side's columns for the other's.
+    own_names = F.col("id").alias("other_id"), F.col("v").alias("other"), F.col("size").alias("other_size")
+    candidates = rows.select(*own_names, block.alias("block"), everywhere(query_blocks).alias("query_block"))
     queries = rows.where("q").withColumn("row", F.monotonically_increasing_id()).select("row", "id", "v", "size", everywhere(blocks).alias("block"), query_block.alias("query_block"))
 
     def compare(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(asked) and len(block):
-            block = block.sort_values("id", kind="stable")
-            ids, asked_ids = block["id"].to_numpy(), asked["id"].to_numpy()
+            block = block.sort_values("other_id", kind="stable")
+            ids, asked_ids = block["other_id"].to_numpy(), asked["id"].to_numpy()
             # A query's own rows may be among its best, so as many more are fetched.
-            own = int(block["id"].value_counts().iloc[0])
-            found = best_in_block(np.array(asked["v"].tolist(), float), np.array(block["v"].tolist(), float), min(len(ids), top + own))
+            own = int(block["other_id"].value_counts().iloc[0])
+            found = best_in_block(np.array(asked["v"].tolist(), float), np.array(block["other"].tolist(), float), min(len(ids), top + own))
             for row, query, (at, scores) in zip(asked["row"], asked_ids, found):
                 others = ids[at] != query
                 out += [(row, query, i, int(s)) for i, s in zip(ids[at][others][:top], scores[others][:top])]
         return pd.DataFrame(out, columns=["row", "query_id", "vec_id", "score"]).astype("int64")
 
-    keys = ["size", "block", "query_block"]
-    best = queries.groupBy(keys).cogroup(candidates.groupBy(keys)).applyInPandas(compare, "row long, query_id long, vec_id long, score long")
+    keys = ["block", "query_block"]
+    best = queries.groupBy("size", *keys).cogroup(candidates.groupBy("other_size", *keys)).applyInPandas(compare, "row long, query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

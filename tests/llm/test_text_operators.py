@@ -407,7 +407,9 @@ def test_bounds_settle_queries_before_all_is_read(monkeypatch):
 def test_repeated_queries_each_get_all_results(spark):
     rows = [(i, [float(i), 1.0]) for i in range(20)]
     vectors = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<float>")
-    found = topk.nearest_vectors(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    nearest = topk.nearest_vectors(vectors, F.col("vec_id") == 0)
+    found = nearest.orderBy("rank").collect()
+    assert nearest.count() == len(found)  # also where no column is read
     assert [(r["rank"], r["vec_id"]) for r in found] == [(k, i) for k, i in enumerate(range(1, 6), 1) for _ in range(2)]
 
 
