@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from petrolake.operators import engineering as eng
-from petrolake.operators import frontier, kpis
+from petrolake.operators import analogues, frontier, kpis
 from petrolake.operators.fit import permeability_fit as fit_permeability
 from petrolake.operators.forecast import forecast_error
 from petrolake.operators.rate_range import rate_range
@@ -141,3 +141,8 @@ def design_forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Designs that no other beats in first-day rate, proppant and fluid."""
     return frontier.design_frontier(_designs(spark, data_dir))
+
+
+def analogue_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five delivered wells that resemble each design most, with their first-day rates."""
+    return analogues.analogue_wells(_designs(spark, data_dir), read_landing(spark, landing_path(data_dir)))

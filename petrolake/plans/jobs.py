@@ -21,6 +21,7 @@ from petrolake.sources.tables import BRONZE, GOLD, SILVER, Lake, read_table, wri
 
 BRONZE_TABLE = "well_data"
 SILVER_TABLE = "well_data_cleaned"
+CURRENT_TABLE = "wells_current"
 QUARANTINE_TABLE = "well_data_rejected"
 REPAIRED_TABLE = "well_data_repaired"
 TOP_TABLE = "top_performing_wells"
@@ -64,13 +65,13 @@ def run_quarantine(spark: SparkSession, lake: Lake) -> None:
     write_table(quarantine_rows(bronze), lake.uri(SILVER, QUARANTINE_TABLE), lake.fmt)
 
 
-def run_gold(spark: SparkSession, lake: Lake, k: int = kpis.DEFAULT_TOP_K) -> None:
+def run_gold(spark: SparkSession, lake: Lake, k: int = kpis.DEFAULT_TOP_K, silver_table: str = SILVER_TABLE) -> None:
     """Silver to both gold tables: the top ``k`` wells and the health summary.
 
     Each table is a column-pruned scan of silver: the ranking reads four
     columns, the summary three.
     """
-    silver = read_table(spark, lake.uri(SILVER, SILVER_TABLE), lake.fmt)
+    silver = read_table(spark, lake.uri(SILVER, silver_table), lake.fmt)
     write_table(kpis.top_wells(silver, k), lake.uri(GOLD, TOP_TABLE), lake.fmt)
     write_table(kpis.field_health_summary(silver), lake.uri(GOLD, HEALTH_TABLE), lake.fmt)
 

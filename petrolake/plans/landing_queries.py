@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.operators import dedup, kpis, quality
+from petrolake.functions.timeparts import utc_day
+from petrolake.operators import dedup, identity, kpis, quality
 from petrolake.operators.engineering import fill_failure_type
 from petrolake.operators.faults import fault_combinations as faults_together
 from petrolake.operators.production import field_production
@@ -19,6 +20,7 @@ from petrolake.operators.repair import repair_wells
 from petrolake.plans import explore, jobs
 from petrolake.plans.tables import landing_path
 from petrolake.plans.upsert import upsert_silver
+from petrolake.plans.withdrawal import withdraw_deliveries
 from petrolake.schemas import LANDING_COLUMNS
 from petrolake.session import work_dir
 from petrolake.sources.landing import read_landing, write_landing
@@ -165,6 +167,11 @@ def field_production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_production(_landing(spark, data_dir))
 
 
+def well_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which well ids stand for the same physical well."""
+    return identity.well_identity(_landing(spark, data_dir))
+
+
 # --- jobs that write layer tables -----------------------------------------
 
 
@@ -241,7 +248,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The deliveries arrive in three parts, in the order they were landed, and
     the first part arrives again at the end.
     """
-    uri = _new_lake(spark).uri(SILVER, "wells_current")
+    uri = _new_lake(spark).uri(SILVER, jobs.CURRENT_TABLE)
     landing = _landing(spark, data_dir)
     seconds = F.unix_seconds("landed_at")
     first, last = landing.agg(F.min(seconds), F.max(seconds)).first()
@@ -251,6 +258,18 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, uri)
 
 
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All layers stored from all deliveries, then those of April 2026 withdrawn; returns current silver."""
+    lake = _new_lake(spark)
+    uri = lake.uri(SILVER, jobs.CURRENT_TABLE)
+    jobs.run_bronze(spark, landing_path(data_dir), lake)
+    upsert_silver(spark, read_table(spark, lake.uri(BRONZE, jobs.BRONZE_TABLE), lake.fmt), uri, lake.fmt)
+    jobs.run_gold(spark, lake, silver_table=jobs.CURRENT_TABLE)
+    april = F.trunc(utc_day("landed_at"), "month") == F.lit("2026-04-01").cast("date")
+    withdraw_deliveries(spark, lake, _landing(spark, data_dir).where(april))
+    return read_table(spark, uri, lake.fmt)
+
+
 def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from repaired landing rows, with the names of the repaired columns."""
     lake = _new_lake(spark)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.operators import drawdown
+from petrolake.operators import deferral, drawdown
 from petrolake.operators import telemetry as tel
 from petrolake.operators.downtime import pump_stops, run_survival
 from petrolake.operators.pressure import pressure_changes, pressure_quantiles, pressure_summaries
@@ -173,3 +173,8 @@ def pump_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per well and day: flowing pressure, and first-day rate over drawdown."""
     return drawdown.drawdown_productivity(load_readings(spark, data_dir), read_landing(spark, landing_path(data_dir)))
+
+
+def deferred_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well and month: downtime of the pump and the oil not produced in it."""
+    return deferral.deferred_production(load_readings(spark, data_dir), read_landing(spark, landing_path(data_dir)))

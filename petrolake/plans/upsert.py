@@ -2,8 +2,7 @@
 
 The current table holds one row per well: its latest valid delivery.  A
 merge unions the stored rows with the delivery's valid rows and keeps, per
-well, the row with the greatest ``(landed_at, landing_file, values...)``
-tuple.  Because "latest wins" is a maximum, merging deliveries one by one in
+well, the row with the greatest ``(landed_at, values...)`` tuple.  Because "latest wins" is a maximum, merging deliveries one by one in
 ``landed_at`` order, all at once, or the same delivery twice gives the same
 table.  The maximum is aggregated partially on the map side, so a well
 re-delivered many times is folded before the shuffle.
@@ -20,7 +19,7 @@ from petrolake.schemas import LANDING_COLUMNS
 from petrolake.sources.tables import read_table, replace_table, table_exists
 
 CURRENT_COLUMNS = LANDING_COLUMNS + ["is_anomalous", "productivity_index"]
-_ORDER = ["landed_at", "landing_file"] + [c for c in CURRENT_COLUMNS if c not in ("landed_at", "landing_file", "well_id")]
+_ORDER = ["landed_at"] + [c for c in CURRENT_COLUMNS if c not in ("landed_at", "well_id")]
 
 
 def valid_delivery_rows(deliveries: DataFrame, healthy: str = kpi.HEALTHY_LABEL) -> DataFrame:
