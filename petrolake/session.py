@@ -40,9 +40,29 @@ def shared_dir(spark: SparkSession) -> str:
     return root
 
 
+#: The folder of this run below each shared folder.
+_run_folders: dict[str, str] = {}
+
+
+def _run_folder(spark: SparkSession) -> str:
+    root = shared_dir(spark)
+    if root not in _run_folders:
+        run = f"{root}/petrolake/{uuid.uuid4().hex[:12]}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _run_folders[root] = run
+    return _run_folders[root]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, not yet existing folder below the shared folder."""
-    return f"{shared_dir(spark)}/petrolake/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, not yet existing folder below the shared folder.
+
+    Work folders last as long as the application; when its JVM ends in good
+    order, it deletes them.  Results to be kept are written elsewhere.
+    """
+    return f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
