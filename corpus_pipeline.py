@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.llm.common import read_table, stored, whole_row
+from petrolake.llm.common import read_table, whole_row
 from petrolake.llm.packing import pack_documents
 from petrolake.llm.quality_classifier import KEEP_FROM, fit_scorer, quality_score
 from petrolake.llm.quality_rules import language_references, rule_verdicts
 from petrolake.llm.queries import surrogate_key
 from petrolake.llm.simhash import simhash_groups
 from petrolake.llm.surrogates import pseudonymise
+from petrolake.session import stored
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

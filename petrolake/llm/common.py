@@ -7,8 +7,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.session import work_dir
-
 #: A word: a run of characters other than blanks and the control characters 9 to 13.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -23,17 +21,6 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in df.columns])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps read the files instead of computing ``df`` again, also after
-    an executor is lost.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def utf8_words(text: str) -> list[bytes]:
     """The words of a text as UTF-8; ``bytes.split`` cuts at the same characters as ``WORD``."""
     return text.encode("utf-8", "replace").split()

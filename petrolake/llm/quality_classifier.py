@@ -20,13 +20,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.llm.common import stored, utf8_words
+from petrolake.llm.common import utf8_words
 from petrolake.llm.quality_rules import class_histogram, is_plain_word, language_references
+from petrolake.session import stored
 
 #: The scorer learns from about so many documents, drawn evenly from all; votes are counted over all documents.
 SAMPLE_DOCUMENTS = 10_000
 BUCKETS = 1 << 16
 KEEP_FROM = 0.5
+#: A heuristic that objected to a larger share of good texts would be of no use.
+MOST_WRONG_OBJECTIONS = 0.2
 #: Texts with fewer words get no votes; the scorer still judges them.
 MIN_WORDS_TO_VOTE = 10
 
@@ -80,29 +83,36 @@ def votes(text: str, words: list[bytes], function_words: frozenset[bytes] = FUNC
 def estimate_labels(patterns: dict[str, int], turns: int = 50) -> tuple[dict[str, float], np.ndarray]:
     """Chance that each vote pattern means a good text, and each heuristic's accuracy.
 
-    Expectation-maximisation with two numbers per heuristic: how often it
-    objects to bad texts and how often to good ones.  Most heuristics know one
-    kind of bad text only, so one objection can outweigh several approvals.
-    Abstentions tell nothing, and no heuristic is credited with finding over
-    half of all bad texts, as their approvals overlap.  The accuracies (first column for bad texts,
-    second for good ones) start from the belief that a good text meets no
-    objection, which also settles which class is the good one.
+    Expectation-maximisation over good texts and as many kinds of bad ones as
+    there are heuristics.  Texts of one kind tend to meet the same objections, so
+    heuristics that object together count as one sign, not as several.  For each
+    kind, and for good texts, it estimates how often every heuristic objects;
+    abstentions tell nothing.  It starts from the belief that good texts meet no
+    objection and that each kind is known by one heuristic's.  An objection that
+    no other heuristic ever shares can therefore be a kind of its own.  The
+    accuracies are the shares of bad texts (first column) and of good ones
+    (second) that a heuristic judges rightly.
     """
     names = sorted(patterns)
     weight = np.array([patterns[p] for p in names], float)
-    bad_vote = np.array([[c == "-" for c in p] for p in names], float).reshape(len(names), len(HEURISTICS))
-    any_vote = np.array([[c != "0" for c in p] for p in names], float).reshape(bad_vote.shape)
-    good = np.where(bad_vote.any(axis=1), 0.05, 0.95)
+    objects = np.array([[c == "-" for c in p] for p in names], float).reshape(len(names), len(HEURISTICS))
+    voted = np.array([[c != "0" for c in p] for p in names], float).reshape(objects.shape)
+    belongs = np.column_stack([~objects.any(axis=1), objects]) + 0.01  # good texts first, then the kinds of bad ones
+    belongs /= belongs.sum(axis=1, keepdims=True)
+    # What is believed before any vote, as objections among so many votes.
+    objections_before = np.vstack([np.full(len(HEURISTICS), 0.1), 1 + 8 * np.eye(len(HEURISTICS))])
+    votes_before = np.array([[100.0]] + [[10.0]] * len(HEURISTICS))
+    texts_before = np.array([9.0] + [1 / len(HEURISTICS)] * len(HEURISTICS))
     for _ in range(turns):
-        on_bad, on_good = (
-            (c * w @ bad_vote + objections) / (c * w @ any_vote + votes_before)
-            for c, w, objections, votes_before in ((1 - good, weight, 3, 10), (good, weight, 0.1, 100))
-        )
-        on_bad, on_good = np.clip(on_bad, 0.02, 0.5), np.clip(on_good, 1e-4, 1e-3)
-        share = np.clip((weight @ good + 9) / (weight.sum() + 10), 0.01, 0.999)
-        odds = np.log(share / (1 - share)) + bad_vote @ np.log(on_good / on_bad) + (any_vote - bad_vote) @ np.log((1 - on_good) / (1 - on_bad))
-        good = 1 / (1 + np.exp(-odds))
-    return dict(zip(names, good.tolist())), np.column_stack([on_bad, 1 - on_good])
+        texts = belongs * weight[:, None]
+        rate = np.clip((texts.T @ objects + objections_before) / (texts.T @ voted + votes_before), 1e-4, 0.999)
+        rate[0] = np.minimum(rate[0], MOST_WRONG_OBJECTIONS)
+        share = (texts.sum(axis=0) + texts_before) / (weight.sum() + texts_before.sum())
+        chance = np.log(share) + objects @ np.log(rate).T + (voted - objects) @ np.log(1 - rate).T
+        belongs = np.exp(chance - chance.max(axis=1, keepdims=True))
+        belongs /= belongs.sum(axis=1, keepdims=True)
+    found = share[1:] @ rate[1:] / share[1:].sum()
+    return dict(zip(names, belongs[:, 0].tolist())), np.column_stack([found, 1 - rate[0]])
 
 
 @lru_cache(maxsize=200_000)

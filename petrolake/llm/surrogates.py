@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.llm.common import stored, whole_row
+from petrolake.llm.common import whole_row
+from petrolake.session import stored
 
 #: Given names by gender and script; found where another name follows.
 GIVEN_NAMES = {

@@ -10,6 +10,7 @@ import os
 import random
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from petrolake.llm import language_id, quality_classifier, quality_rules, sentencepiece, simhash, surrogates, topk, warc
-from petrolake.llm.components import connected_components
 from petrolake.llm.packing import END_OF_DOCUMENT, pack, pack_documents
 from petrolake.llm.preferences import format_preferences
+from petrolake.llm.quality_classifier import estimate_labels
 from petrolake.llm.surrogates import pseudonymise
+from petrolake.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, fingerprint int, row int"
 ENGLISH = "the wind was over the hill and it was not for long that we saw the light of the old town by the sea"
@@ -484,3 +486,23 @@ def test_derived_records_refer_to_their_response(spark, scratch):
     assert all(x in about["record"] for x in ("http-header: Server: test", "sha1:ABC", text["record_id"], "title: A & B", "outlinks: 1"))
     warc.write_warc(records.coalesce(1), f"{scratch}/warc")
     assert spark.read.text(f"{scratch}/warc", wholetext=True).first()[0].count("WARC/1.1\r\n") == 4
+
+
+def test_label_model_learns_error_rates_of_heuristics_that_vote_alike():
+    rng = np.random.default_rng(3)
+    # How often each heuristic objects to good texts, and to three kinds of bad ones.
+    rates = np.array([[0.03, 0.01, 0.005, 0.01, 0.002, 0.01], [0.9, 0.9, 0.02, 0.02, 0.3, 0.02], [0.02, 0.02, 0.9, 0.9, 0.02, 0.3], [0.6, 0.05, 0.05, 0.02, 0.9, 0.8]])
+    kind = rng.choice(4, 50_000, p=[0.9, 0.04, 0.03, 0.03])
+    texts = ["".join("-" if no else "+" for no in row) for row in rng.random((len(kind), 6)) < rates[kind]]
+    good, accuracy = estimate_labels(dict(Counter(texts)))
+    judged_good = np.array([good[t] >= 0.5 for t in texts])
+    assert judged_good[kind == 0].mean() > 0.93
+    assert judged_good[kind > 0].mean() < 0.05
+    true_finds = np.array([0.04, 0.03, 0.03]) @ rates[1:] / 0.1
+    assert np.abs(accuracy[:, 0] - true_finds).max() < 0.25
+    assert np.abs(accuracy[:, 1] - (1 - rates[0])).max() < 0.04
+
+
+def test_label_model_without_texts_or_votes():
+    assert estimate_labels({})[0] == {}
+    assert estimate_labels({"000000": 7})[0]["000000"] > 0.5
