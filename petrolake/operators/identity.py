@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from petrolake.functions.numeric import finite
 from petrolake.operators.components import connected_components
@@ -19,14 +17,19 @@ _PLACE = ["name", "column", "row"]
 _ONWARD = [(0, 0), (1, 0), (0, 1), (1, 1), (1, -1)]
 
 
-@F.pandas_udf(StringType())
-def bare_name(names: pd.Series) -> pd.Series:
+def _accents() -> tuple[str, str]:
+    """Characters that Unicode takes apart into a letter and accents, and these letters."""
+    apart = {c: unicodedata.normalize("NFD", c) for c in map(chr, range(0x80, 0x3000))}
+    accented = {c: parts[0] for c, parts in apart.items() if len(parts) > 1 and all(map(unicodedata.combining, parts[1:]))}
+    return "".join(accented), "".join(accented.values())
+
+
+def bare_name(name: str) -> Column:
     """Letters and digits of a name, without case and accents."""
-    bare = lambda name: "".join(c for c in unicodedata.normalize("NFD", name.casefold()) if c.isalnum())
-    return names.map(bare, na_action="ignore")
+    return F.regexp_replace(F.translate(F.upper(name), *_accents()), r"[^\p{L}\p{N}]", "")
 
 
-def _square(metres: str):
+def _square(metres: str) -> Column:
     """Square of the grid along one side, exact because quarters of a metre are."""
     return F.floor(F.floor(F.col(metres) * (3 / TOLERANCE)) / 3)
 
