@@ -1,8 +1,8 @@
 """Delivered wells that resemble a completion design most (exact nearest neighbours).
 
-A bounded sample of wells bounds how far a design's nearest wells can be.  The
-same sample cuts all wells into blocks of similar size, and a design only meets
-the wells of blocks that reach into that distance.
+Borders drawn from a sample cut the wells into leaves of about a thousand.  The
+wells of a design's own leaf bound how far its nearest wells can be, and it then
+only meets the leaves within that distance.
 """
 
 from __future__ import annotations
@@ -23,13 +23,15 @@ from petrolake.session import stored
 #: What makes wells alike, each with the difference that counts as one unit of distance.
 UNITS = {"porosity": 0.03, "tvd_depth": 300.0, "lateral_length": 500.0, "proppant_per_stage": 50.0}
 ANALOGUES = 5
-#: Most wells in the sample that bounds distances.
-SAMPLE = 4096
-#: Slices of each measure; their combinations are the blocks, at most ``SLICES ** 4``.
-SLICES = 8
+#: Most wells in the sample that draws the borders; only their place depends on it, not the result.
+SAMPLE = 200_000
+#: One well in so many is sampled, and a leaf holds up to ``LEAF`` of the sample.
+EVERY = 64
+LEAF = 32
+#: Most designs of a leaf that one task group bounds.
+CROWD = 20_000
 
 _AXES = [f"x{i}" for i in range(len(UNITS))]
-_VISITS = "design_id long, own string, reach double, block int, " + ", ".join(f"d{a} double" for a in _AXES)
 
 
 def _scaled() -> list[Column]:
@@ -47,10 +49,65 @@ def delivered_wells(landing: DataFrame) -> DataFrame:
     return valid.groupBy("well_id").agg(F.max(F.struct("landed_at", *values)).alias("latest")).select("well_id", "latest.*")
 
 
-def _block(edges: np.ndarray) -> Column:
-    """Number of the block that a well lies in, from the slice of each measure."""
-    slices = [reduce(add, [(F.col(axis) > float(e)).cast("int") for e in cuts]) for axis, cuts in zip(_AXES, edges)]
-    return reduce(lambda block, piece: block * SLICES + piece, slices)
+def _borders(sample: np.ndarray) -> np.ndarray:
+    """Cuts that halve the sample again and again: axis (-1 in a leaf), value, and number of the lower half."""
+    parts, cuts = [sample], []
+    for part in parts:  # grows by the halves of each part
+        axis, value, lower = -1, 0.0, 0
+        if len(part) > LEAF and (spread := np.ptp(part, axis=0)).max() > 0:
+            axis = int(spread.argmax())
+            along = part[:, axis]
+            value = min(np.median(along), along[along < along.max()].max())
+            lower = len(parts)
+            parts += [part[along <= value], part[along > value]]
+        cuts.append((axis, value, lower))
+    return np.array(cuts)
+
+
+def _leaves(cuts: np.ndarray, at: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``at`` and a leaf that lies within its ``reach``."""
+    axis, value, lower = cuts[:, 0].astype(int), cuts[:, 1], cuts[:, 2].astype(int)
+    row, part, rows, leaves = np.arange(len(at)), np.zeros(len(at), int), [], []
+    while len(row):
+        ends = axis[part] < 0
+        rows.append(row[ends])
+        leaves.append(part[ends])
+        row, part = row[~ends], part[~ends]
+        x, cut, far = at[row, axis[part]], value[part], reach[row]
+        below, above = x - far <= cut, x + far > cut
+        row, part = np.concatenate([row[below], row[above]]), np.concatenate([lower[part[below]], lower[part[above]] + 1])
+    return np.concatenate(rows or [row]), np.concatenate(leaves or [part])
+
+
+def _by_leaf(places: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """``places`` once for each ``leaf`` within their ``reach``."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            row, leaf = _leaves(cuts, batch[_AXES].to_numpy(float), batch["reach"].to_numpy(float))
+            yield batch.iloc[row].assign(leaf=leaf)
+
+    return places.mapInPandas(find, places.withColumn("leaf", F.lit(0)).schema)
+
+
+def _bounded(designs: DataFrame, wells: DataFrame, k: int) -> DataFrame:
+    """Designs with ``reach``, the distance within which their own leaf has ``k`` wells beside their own."""
+
+    def bound(designs: pd.DataFrame, wells: pd.DataFrame) -> pd.DataFrame:
+        at, near = designs[_AXES].to_numpy(float), wells[_AXES].to_numpy(float)
+        reach = np.full(len(at), np.inf)
+        if len(near) > k:  # one of the nearest may be the design's own well
+            for start in range(0, len(at), 256):
+                squares = sum((at[start : start + 256, None, i] - near[:, i]) ** 2 for i in range(len(_AXES)))
+                reach[start : start + 256] = np.sqrt(np.partition(squares, k, axis=1)[:, k]) * (1 + 1e-9)
+        return designs.assign(reach=reach)[["design_id", "own", *_AXES, "reach"]]
+
+    # Designs that crowd in one leaf are dealt to several groups, which all get its wells.
+    groups = designs.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CROWD).alias("groups"))
+    dealt = designs.join(F.broadcast(groups), "leaf").withColumn("group", F.pmod(F.xxhash64("design_id", "own", *_AXES), "groups"))
+    copies = wells.join(F.broadcast(groups), "leaf").select("leaf", *_AXES, F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"))
+    met = dealt.groupBy("leaf", "group").cogroup(copies.groupBy("leaf", "group"))
+    return met.applyInPandas(bound, designs.select("design_id", "own", *_AXES, "reach").schema)
 
 
 def analogue_wells(designs: DataFrame, landing: DataFrame, k: int = ANALOGUES) -> DataFrame:
@@ -64,29 +121,16 @@ def analogue_wells(designs: DataFrame, landing: DataFrame, k: int = ANALOGUES) -
     same = F.row_number().over(Window.partitionBy(*_AXES).orderBy("well_id"))
     wells = stored(wells.withColumn("same", same).where(F.col("same") <= k + 1).drop("same"), "delivered_wells")
 
-    sample = wells.orderBy(F.xxhash64("well_id"), "well_id").limit(SAMPLE).select(*_AXES).toPandas().to_numpy(float)
-    edges = np.quantile(sample, np.arange(1, SLICES) / SLICES, axis=0).T if len(sample) else np.zeros((len(_AXES), 1))
-    wells = wells.withColumn("block", _block(edges))
-    corners = [f(a).alias(f"{f.__name__}_{a}") for f in (F.min, F.max) for a in _AXES]
-    boxes = wells.groupBy("block").agg(*corners).toPandas()
-    blocks, low, high = boxes["block"].to_numpy(), *np.split(boxes.iloc[:, 1:].to_numpy(float), 2, axis=1)
+    every = max(EVERY, -(-wells.count() // SAMPLE))
+    sample = wells.where(F.pmod(F.xxhash64("well_id"), F.lit(every)) == 0).select(*_AXES).toPandas()
+    cuts = _borders(sample.to_numpy(float))
+    wells = _by_leaf(wells.withColumn("reach", F.lit(0.0)), cuts).drop("reach")
 
-    def blocks_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.iloc[start : start + 256]
-                at = rows[_AXES].to_numpy(float)[:, None, :]
-                reach = np.full(len(rows), np.inf)
-                if len(sample) > k:  # one of the nearest may be the design's own well
-                    reach = np.sqrt(np.partition(((at - sample) ** 2).sum(axis=2), k, axis=1)[:, k]) * (1 + 1e-9)
-                gap = np.sqrt((np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(axis=2))
-                row, block = np.nonzero(gap <= reach[:, None])
-                found = rows.iloc[row]
-                yield pd.DataFrame({"design_id": found["design_id"], "own": found["well_id"], "reach": reach[row], "block": blocks[block], **{f"d{a}": found[a] for a in _AXES}})
-
-    visits = _all_present(designs.select("design_id", "well_id", *_scaled())).mapInPandas(blocks_in_reach, _VISITS)
+    places = _all_present(designs.select("design_id", F.col("well_id").alias("own"), *_scaled(), F.lit(0.0).alias("reach")))
+    visits = _by_leaf(_bounded(_by_leaf(places, cuts), wells, k), cuts).withColumnsRenamed({a: f"d{a}" for a in _AXES})
     distance = F.sqrt(reduce(add, [(F.col(f"d{a}") - F.col(a)) * (F.col(f"d{a}") - F.col(a)) for a in _AXES]))
-    near = visits.join(wells, "block").where((distance <= F.col("reach")) & ~F.col("own").eqNullSafe(F.col("well_id")))
+    # Merged, because a broadcast would pass all wells through the driver.
+    near = visits.join(wells.hint("merge"), "leaf").where((distance <= F.col("reach")) & ~F.col("own").eqNullSafe(F.col("well_id")))
     rank = F.row_number().over(Window.partitionBy("design_id").orderBy("distance", "well_id"))
     ranked = near.select("design_id", "well_id", distance.alias("distance"), "initial_production_day1").withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("design_id", "rank", "well_id", "distance", "initial_production_day1")

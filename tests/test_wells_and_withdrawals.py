@@ -68,6 +68,16 @@ def test_well_identity_equals_all_pairs_in_a_crowded_place(spark):
     assert len(set(f[0] for f in found.values())) > 20
 
 
+def test_analogues_through_many_leaves_are_exact_and_never_broadcast(spark, odd, monkeypatch, capsys):
+    monkeypatch.setattr(analogues, "EVERY", 2)
+    monkeypatch.setattr(analogues, "LEAF", 12)
+    monkeypatch.setattr(analogues, "CROWD", 5)
+    found = analogues.analogue_wells(load_designs(spark, odd), read_landing(spark, landing_path(odd)))
+    assert not compare.diff(compare.rows_of_spark(found), compare.duckdb_rows(odd, reference_sql("analogue_wells")))
+    found.explain()
+    assert "SortMergeJoin [leaf#" in capsys.readouterr().out
+
+
 def test_analogues_are_exact_when_the_sample_is_small(spark, odd, monkeypatch):
     monkeypatch.setattr(analogues, "SAMPLE", 40)
     found = analogues.analogue_wells(load_designs(spark, odd), read_landing(spark, landing_path(odd)))
