@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrolake.functions.timeparts import utc_day
@@ -17,6 +19,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 SHORTEST_LEVEL = 3
 #: Weight of one more level against a closer fit.
 LEVEL_WEIGHT = 5.0
+#: Daily means that are searched for levels together.
+DAYS_AT_ONCE = 200_000
 
 
 def _valid_by_day(readings: DataFrame) -> DataFrame:
@@ -45,6 +49,36 @@ def pressure_quantiles(summaries: DataFrame, period: Column, name: str = "period
     return whole.select("well_id", F.col("_period").alias(name), "n", *quantiles)
 
 
+def _level_starts(series: np.ndarray) -> np.ndarray:
+    """Where the levels of equally long series (rows) start, as a table of marks."""
+    marks = np.zeros(series.shape, bool)
+    marks[:, 0] = True
+    n = series.shape[1]
+    noise = np.mean(np.diff(series, axis=1) ** 2, axis=1) / 2 if n >= 2 * SHORTEST_LEVEL else np.zeros(len(series))
+    noisy = np.flatnonzero(noise)
+    if not len(noisy):
+        return marks
+    price, values = LEVEL_WEIGHT * noise[noisy, None] * np.log(n), series[noisy]
+    shifted = values - values.mean(axis=1, keepdims=True)
+    sums, squares = (np.pad(np.cumsum(x, axis=1), ((0, 0), (1, 0))) for x in (shifted, shifted**2))
+    close = 1e-12 * np.maximum(squares[:, -1:], price)
+    total, levels, start = np.full(sums.shape, np.inf), np.zeros(sums.shape, int), np.zeros(sums.shape, int)
+    total[:, 0] = 0.0
+    each = np.arange(len(noisy))
+    for end in range(SHORTEST_LEVEL, n + 1):
+        at = slice(end - SHORTEST_LEVEL + 1)
+        lengths = end - np.arange(n + 1)[at]
+        so_far = total[:, at] + squares[:, end, None] - squares[:, at] - (sums[:, end, None] - sums[:, at]) ** 2 / lengths + price
+        best = so_far <= so_far.min(axis=1, keepdims=True) + close
+        start[:, end] = first = np.where(best, levels[:, at], n).argmin(axis=1)
+        total[:, end], levels[:, end] = so_far[each, first], levels[each, first] + 1
+    end = np.full(len(noisy), n)
+    while end.any():
+        end = start[each, end]
+        marks[noisy, end] = True
+    return marks
+
+
 def level_starts(values: np.ndarray) -> list[int]:
     """Where the levels of a series start, the first one included.
 
@@ -52,42 +86,47 @@ def level_starts(values: np.ndarray) -> list[int]:
     level as small as possible; the price grows with the noise between
     neighbouring values.  Ties go to fewer levels.
     """
-    n = len(values)
-    noise = np.mean(np.diff(values) ** 2) / 2 if n > 1 else 0.0
-    if n < 2 * SHORTEST_LEVEL or noise == 0:
-        return [0]
-    price, shifted = LEVEL_WEIGHT * noise * np.log(n), values - values.mean()
-    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (shifted, shifted**2))
-    close = 1e-12 * max(squares[-1], price)
-    total, levels, start = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    total[0] = 0.0
-    for end in range(SHORTEST_LEVEL, n + 1):
-        at = np.arange(end - SHORTEST_LEVEL + 1)
-        so_far = total[at] + squares[end] - squares[at] - (sums[end] - sums[at]) ** 2 / (end - at) + price
-        best = np.flatnonzero(so_far <= so_far.min() + close)
-        start[end] = best[levels[best].argmin()]
-        total[end], levels[end] = so_far[start[end]], levels[start[end]] + 1
-    found, end = [], n
-    while end:
-        end = int(start[end])
-        found.append(end)
-    return found[::-1]
+    return np.flatnonzero(_level_starts(values[None])[0]).tolist()
+
+
+def _changes(days: pd.DataFrame) -> pd.DataFrame:
+    """Level changes of whole, equally long series, one after the other in ``days``."""
+    n, values = int(days["n"].iloc[0]), days["pressure"].to_numpy()
+    starts = np.flatnonzero(_level_starts(values.reshape(-1, n)))
+    means = np.array([part.mean() for part in np.split(values, starts[1:])])
+    later = np.flatnonzero(starts % n)
+    return days.iloc[starts[later]][["well_id", "day"]].assign(level_before=means[later - 1], level_after=means[later])
+
+
+def _whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in larger pieces that end with the last entry of a series."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        ends = np.flatnonzero(batch["entry"] == batch["n"])
+        if len(ends) and sum(map(len, held)) >= DAYS_AT_ONCE:
+            held[-1], rest = batch.iloc[: ends[-1] + 1], batch.iloc[ends[-1] + 1 :]
+            yield pd.concat(held, ignore_index=True)
+            held = [rest]
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def pressure_changes(readings: DataFrame) -> DataFrame:
     """Days on which a well's daily mean pressure moved to a new lasting level.
 
     Returns ``well_id``, ``day`` (the level's first), ``level_before`` and
-    ``level_after``.  Only daily means reach the search, one row a well and day.
+    ``level_after``.  Only daily means reach the search, one row a well and day,
+    and wells with equally many days are searched together.
     """
 
-    def changes(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day")
-        values = days["pressure"].to_numpy()
-        starts = level_starts(values)
-        means = [part.mean() for part in np.split(values, starts[1:])]
-        rows = {"well_id": days["well_id"].iloc[0], "day": days["day"].to_numpy()[starts[1:]], "level_before": means[:-1], "level_after": means[1:]}
-        return pd.DataFrame(rows, columns=["well_id", "day", "level_before", "level_after"])
+    def changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for days in _whole_series(batches):
+            for _, alike in days.groupby("n"):
+                yield _changes(alike)
 
     daily = _valid_by_day(readings).groupBy("well_id", "day").agg(F.avg("pressure_bar").alias("pressure"))
-    return daily.groupBy("well_id").applyInPandas(changes, "well_id string, day date, level_before double, level_after double")
+    well = Window.partitionBy("well_id")
+    series = daily.withColumns({"n": F.count(F.lit(1)).over(well), "entry": F.row_number().over(well.orderBy("day"))})
+    in_order = series.where(F.col("n") >= 2 * SHORTEST_LEVEL).sortWithinPartitions("well_id", "day")
+    return in_order.mapInPandas(changes, "well_id string, day date, level_before double, level_after double")

@@ -148,6 +148,24 @@ def test_planted_shift_is_found_on_its_day(spark):
     assert found[0]["level_after"] - found[0]["level_before"] == pytest.approx(25, abs=2)
 
 
+def test_levels_of_many_wells_are_searched_together(spark, monkeypatch, capsys):
+    # Made-up daily means of wells with 1 to 30 days, in pieces that end within a series.
+    monkeypatch.setattr(pressure, "DAYS_AT_ONCE", 40)
+    pick, start = np.random.default_rng(7), dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc)
+    series = {f"w{n:02}": pick.normal(100, 1, n) + 20 * (np.arange(n) >= n // 2) for n in [*range(1, 31), 30, 30]}
+    days = [(well, start + dt.timedelta(days=day), float(value)) for well, values in series.items() for day, value in enumerate(values)]
+    found = pressure.pressure_changes(spark.createDataFrame([_reading(n, well, at, at)[:5] + (value, 80.0, 5.0) for n, (well, at, value) in enumerate(days)], READING_SCHEMA))
+    expected = {}
+    for well, values in series.items():
+        starts = pressure.level_starts(values)
+        means = [part.mean() for part in np.split(values, starts[1:])]
+        expected |= {(well, start.date() + dt.timedelta(days=at)): (before, after) for at, before, after in zip(starts[1:], means, means[1:])}
+    assert len(expected) > 20
+    assert {(r["well_id"], r["day"]): (pytest.approx(r["level_before"]), pytest.approx(r["level_after"])) for r in found.collect()} == expected
+    found.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
+
+
 def test_unfinished_runs_count_while_they_last(spark):
     # Made-up readings: runs of 2 and 5 days that stop, and one of 3 days that still runs.
     at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
