@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from petrolake.functions.numeric import finite
 from petrolake.operators.components import connected_components
+from petrolake.session import stored
 
 #: Two wells are only the same if their depths, and their laterals, differ by less than this many metres.
 TOLERANCE = 0.75
 _PLACE = ["name", "column", "row"]
-#: From each square of the grid to itself and half of those around it; the other half looks here.
-_ONWARD = [(0, 0), (1, 0), (0, 1), (1, 1), (1, -1)]
+#: Squares of the grid along one side of a block, within which forms of names are compared.
+BLOCK = 8
 
 
 def _accents() -> tuple[str, str]:
@@ -52,27 +53,32 @@ def _places(spots: DataFrame) -> DataFrame:
     return spots.groupBy(*_PLACE).agg(F.min("well").alias("well"), F.collect_list(F.when(on_rim, F.struct("tvd_depth", "lateral_length"))).alias("rim"))
 
 
+def _blocks(square: str) -> Column:
+    """The block of a square along one side, and the next one if it begins behind the square."""
+    return F.explode(F.array_distinct(F.array(*[F.floor((F.col(square) + ahead) / BLOCK) for ahead in (0, 1)])))
+
+
 def _neighbours(places: DataFrame) -> DataFrame:
     """Links between wells of different places whose names and spots match.
 
     Names at most one character apart share a form with at most one character
-    left out, so only places with such a form in common are compared.
+    left out, so only places with such a form in common are compared.  Each form
+    is a number that stands for its text and block; names and rims are only
+    looked up for the places that meet.
     """
     forms = F.expr("array_distinct(array_append(transform(sequence(1, length(name)), i -> xxhash64(concat(left(name, i - 1), substr(name, i + 1)))), xxhash64(name)))")
-    each = places.withColumn("form", F.explode(forms))
-    step = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _ONWARD]))
-    here = each.withColumn("step", step).select(
-        "form",
-        (F.col("column") + F.col("step.dx")).alias("column"),
-        (F.col("row") + F.col("step.dy")).alias("row"),
-        F.col("name").alias("a_name"),
-        F.col("well").alias("a"),
-        F.col("rim").alias("a_rim"),
-    )
+    blocks = places.withColumn("across", _blocks("column")).withColumn("along", _blocks("row"))
+    each = blocks.withColumn("form", F.explode(forms)).select(F.xxhash64("form", "across", "along").alias("form"), "place", "column", "row")
+    beside = [F.abs(F.col(f"p.{side}") - F.col(f"q.{side}")) <= 1 for side in ("column", "row")]
+    # Merged, because Spark takes the forms for as few as the places and may broadcast them.
+    met = each.alias("p").join(each.alias("q").hint("merge"), "form").where(F.col("p.place") < F.col("q.place")).where(beside[0] & beside[1])
+    pairs = met.select(F.col("p.place").alias("p"), F.col("q.place").alias("q")).distinct()
+
+    looked_up = lambda side: places.select(F.col("place").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("name", "well", "rim")])
+    pairs = pairs.join(looked_up("p"), "p").join(looked_up("q"), "q").where("p_well <> q_well")
     close = lambda p, q, c: F.abs(p[c] - q[c]) < TOLERANCE
-    touch = F.exists("a_rim", lambda p: F.exists("rim", lambda q: close(p, q, "tvd_depth") & close(p, q, "lateral_length")))
-    pairs = here.join(each, ["form", "column", "row"]).where(F.col("a") != F.col("well"))
-    return pairs.where(F.levenshtein("a_name", "name", 1) >= 0).where(touch).select("a", F.col("well").alias("b"))
+    touch = F.exists("p_rim", lambda p: F.exists("q_rim", lambda q: close(p, q, "tvd_depth") & close(p, q, "lateral_length")))
+    return pairs.where(F.levenshtein("p_name", "q_name", 1) >= 0).where(touch).select(F.col("p_well").alias("a"), F.col("q_well").alias("b"))
 
 
 def well_identity(landing: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def well_identity(landing: DataFrame) -> DataFrame:
     rows = landing.select("well_id", bare_name("well_name").alias("name"), finite("tvd_depth").alias("tvd_depth"), finite("lateral_length").alias("lateral_length"))
     rows = rows.dropna().where("name <> ''").distinct().withColumns({"column": _square("tvd_depth"), "row": _square("lateral_length")})
     spots = rows.groupBy(*_PLACE, "tvd_depth", "lateral_length").agg(F.min("well_id").alias("well"))
-    places = _places(spots)
+    places = stored(_places(spots).withColumn("place", F.xxhash64(*_PLACE)), "places")
     same_place = rows.join(places.select(*_PLACE, "well"), _PLACE).select(F.col("well_id").alias("a"), F.col("well").alias("b"))
     roots = connected_components(same_place.union(_neighbours(places)))
 

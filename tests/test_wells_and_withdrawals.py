@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from petrolake.operators import analogues
+from petrolake.operators import analogues, identity
 from petrolake.operators.deferral import deferred_production
 from petrolake.operators.identity import well_identity
 from petrolake.plans import jobs
@@ -68,6 +68,16 @@ def test_well_identity_equals_all_pairs_in_a_crowded_place(spark):
     assert len(set(f[0] for f in found.values())) > 20
 
 
+def test_names_meet_by_their_forms_without_a_broadcast(spark, capsys):
+    place = "name string, column long, row long, well string, rim array<struct<tvd_depth: double, lateral_length: double>>, place long"
+    # Names made up for the test; the squares lie on both sides of a border between blocks.
+    places = spark.createDataFrame([("MESA1", 7, 8, "a", [(5.9, 6.0)], 1), ("MESA2", 8, 7, "b", [(6.0, 5.9)], 2), ("LOMA1", 8, 7, "c", [(6.0, 5.9)], 3)], place)
+    links = identity._neighbours(places)
+    assert [sorted(link) for link in links.collect()] == [["a", "b"]]
+    links.explain()
+    assert "SortMergeJoin [form#" in capsys.readouterr().out
+
+
 def test_analogues_through_many_leaves_are_exact_and_never_broadcast(spark, odd, monkeypatch, capsys):
     monkeypatch.setattr(analogues, "EVERY", 2)
     monkeypatch.setattr(analogues, "LEAF", 12)
