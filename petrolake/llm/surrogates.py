Surrogates: decide faster which texts may hold personal data

Symptom: replacing personal data (op7_surrogates) took 1167 JVM CPU seconds per GB of documents, most of it in looking through texts that hold nothing to replace.
Evidence: two stages of 47 and 50 task seconds each matched one long pattern against every text; its list of letter closings and the letter-by-letter test for Cyrillic initials took most of that time.
Fix: look for digits and signs first, then for single words of the closings, and try the closings pattern only on texts with such a word. Initials beyond ASCII are tested as one range, and number patterns first look for a digit. The values found stay the same.
Effect: at 0.6 GB of input CPU 1344 -> 534 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 11027 -> 3941 s, shuffle 1.47 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 13.59 -> 13.61 GB, longest task 100 -> 53 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 550 -> 295 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -15,6 +15,9 @@ Names in scripts without capital letters are not found.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ CLOSINGS = (
     "(?:[Kk]ind |[Bb]est |[Ww]arm )?[Rr]egards|Sincerely|(?:Yours )?(?:sincerely|faithfully|truly)|Best wishes|"
     "Thanks|Cheers|(?:[Ff]reundlichen|[Hh]erzlichen|[Vv]iele|[Ll]iebe) Grüßen?|Cordialement|Atentamente|Saludos|С уважением"
 )
+#: Each closing holds one of these, which are far quicker to look for.
+CLOSING_WORDS = "egards|incerely|faithfully|truly|Best wishes|Thanks|Cheers|Grüße|Cordialement|Atentamente|Saludos|уважением".split("|")
 #: Capitalised words that may stand where a name is expected, but are none.
 NOT_NAMES = [*TITLES, *"The This That And But For From With Is Was Are You We He She It In On At To Of Der Die Das Und Ist Ein Eine Le La Les Un Une Et El Los Las Una Que Est Es".split()]
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+"
@@ -50,8 +55,13 @@ _BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|
 
 
 def _starts(words: str) -> str:
-    """Rules out most places by one look at their first letter, before any word is tried."""
-    return "(?=[" + "".join(sorted({word[0] for word in words.split("|")})) + "])"
+    """Rules out most places by one look at their first letter, before any word is tried.
+
+    Letters beyond ASCII are given as one range, since a pattern compares them one after the other.
+    """
+    first = sorted({word[0] for word in words.split("|")})
+    others = [letter for letter in first if not letter.isascii()]
+    return "(?=[" + "".join(filter(str.isascii, first)) + (f"{others[0]}-{others[-1]}" if others else "") + "])"
 
 
 _INITIAL, _TITLES = _starts(_NAMES), "|".join(TITLES)
@@ -82,14 +92,14 @@ _PHONES = (
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "secret": rf"(?=[TtPpSsAa])(?<!\p{{L}}){SECRET_LABEL}(?=[_+/-]*+[A-Za-z0-9])[A-Za-z0-9_+/-]{{8,}}+|AKIA[0-9A-Z]{{16}}",
-    "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9+])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
-    "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "ip": rf"(?=[0-9])(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
+    "card": r"(?=[0-9])(?<![0-9+])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
+    "ssn": r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": rf"(?=[0-9+(])(?:{'|'.join(_PHONES)})(?![0-9])",
 }
 ANY = "|".join(PATTERNS.values())
-#: Every text with a value to replace holds one of these.
-HINT = rf"[0-9@=:]|{_INITIAL}(?:{_NAMES}) |{_starts(_TITLES)}(?:{_TITLES})\.? |{CLOSINGS}"
+#: A listed name or a title, with the blank behind it.
+_NAME_OR_TITLE = rf"{_starts(f'{_NAMES}|{_TITLES}')}(?:(?:{_NAMES}) |(?:{_TITLES})\.? )"
 
 #: Characters that stand in for each other.
 ALPHABETS = (
@@ -119,6 +129,13 @@ OTHER_LETTERS = {r"\p{Lu}": SPOKEN[3], r"\p{L}": SPOKEN[0]}
 DRAWS_OF_EQUAL_LENGTH = 3
 
 
+def has_signs(text: Column) -> Column:
+    """Whether a text may hold a value to replace; asks what is quick to find first, and is false for NULL."""
+    closing = reduce(or_, [text.contains(word) for word in CLOSING_WORDS]) & F.regexp_like(text, F.lit(CLOSINGS))
+    signs = F.regexp_like(text, F.lit("[0-9@=:]")) | closing | F.regexp_like(text, F.lit(_NAME_OR_TITLE))
+    return F.coalesce(signs, F.lit(False))
+
+
 def people(text: Column) -> Column:
     """The distinct parts of all names of people found in a text."""
     spans = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(group)) for p, group in ((LISTED_PERSON, 0), (_INTRODUCED, 1), (_ADDRESSED, 1))])
@@ -133,9 +150,8 @@ def pattern_of(text: Column) -> Column:
 
 
 def found_values(text: Column) -> Column:
-    """All matches in a text, in order; empty for NULL."""
-    hits = F.regexp_extract_all(text, pattern_of(text), F.lit(0))
-    return F.when(F.regexp_like(text, F.lit(HINT)), hits).otherwise(F.array().cast("array<string>"))
+    """All matches in a text, in order."""
+    return F.regexp_extract_all(text, pattern_of(text), F.lit(0))
 
 
 def secret_label(value: Column) -> Column:
@@ -244,7 +260,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     lies between the found values is stored, and the surrogates are woven in.
     """
     body = F.col(text)
-    signs = F.coalesce(F.regexp_like(body, F.lit(HINT)), F.lit(False))
+    signs = has_signs(body)
     text_key = F.concat_ws("-", F.xxhash64(body), F.xxhash64(F.lit(1), body))
     marked = stored(docs.where(signs).select(text_key.alias("text_key"), whole_row(docs).alias("row")), "marked")
     own = marked.select("text_key", F.col("row").getField(text).alias("body"))

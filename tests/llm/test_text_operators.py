@@ -246,6 +246,21 @@ def test_later_mentions_and_names_by_context(spark):
     assert out[5].startswith("Call +33 ") and out[5].count(" or ") == 4 and out[5].endswith(".")
 
 
+def test_every_closing_title_and_given_name_is_a_sign(spark):
+    # Made-up letters without a digit, sign or colon.
+    closings = (
+        "Regards|regards|Kind regards|best regards|Warm Regards|Sincerely|sincerely|Yours faithfully|truly|Best wishes|Thanks|Cheers|Freundlichen Grüßen|"
+        "herzlichen Grüßen|viele Grüße|Liebe Grüße|Cordialement|Atentamente|Saludos|С уважением"
+    ).split("|")
+    names = [name for group in surrogates.GIVEN_NAMES.values() for name in group]
+    letters = [f"so it was.\n{c},\nZora Quillfeather" for c in closings] + [f"so {t} Quillfeather left" for t in [*surrogates.TITLES, "Dr.", *names]]
+    plain = [None, "", " ", "Grüße aus dem Tal", "he wishes to leave", "Mariana left", "MR", "an unsigned letter"]
+    rows = spark.createDataFrame([(t,) for t in letters + plain], "text string")
+    assert [r[0] for r in rows.select(surrogates.has_signs(F.col("text"))).collect()] == [True] * len(letters) + [False] * len(plain)
+    out = [r["text"] for r in pseudonymise(rows, "key").collect()]
+    assert len(out) == len(letters + plain) and not any("Quillfeather" in (t or "") for t in out)
+
+
 def test_surrogates_are_distinct(spark):
     cards = [f"{n:016d}" for n in range(0, 30000, 10)]
     addresses = [f"10.0.{n // 250}.{n % 250}" for n in range(3000)]
