@@ -49,11 +49,18 @@ def start_silver_readings(
 
 
 def refresh_days(spark: SparkSession, days: DataFrame, silver_path: str, gold_path: str, fmt: str = "parquet") -> None:
-    """Compute the figures of some days (column ``read_day``) again from stored silver."""
-    wanted = [r[0] for r in days.select(READ_DAY).distinct().collect()]  # the days of one batch: a short list that prunes partitions
-    fresh = daily_figures(stored_readings(spark, silver_path, fmt).where(F.col(READ_DAY).isin(wanted)))
+    """Compute the figures of some days (column ``read_day``) again from stored silver.
+
+    Without a gold table yet, all stored days are computed and ``days`` is not read.
+    Readings without a day are left out.
+    """
+    silver = stored_readings(spark, silver_path, fmt)
     if table_exists(spark, gold_path):
-        fresh = fresh.unionByName(read_table(spark, gold_path, fmt).where(~F.col("day").isin(wanted)))
+        wanted = [r[0] for r in days.select(READ_DAY).distinct().collect()]  # the days of one batch: a short list that prunes partitions
+        others = read_table(spark, gold_path, fmt).where(~F.col("day").isin(wanted))
+        fresh = daily_figures(silver.where(F.col(READ_DAY).isin(wanted))).unionByName(others)
+    else:
+        fresh = daily_figures(silver.where(F.col(READ_DAY).isNotNull()))
     replace_table(fresh, gold_path, fmt)
 
 
@@ -62,8 +69,10 @@ def start_daily_figures(
 ) -> StreamingQuery:
     """Follow silver readings and keep the gold table of daily figures."""
     silver = file_stream(spark, ensure_folder(spark, silver_path), BRONZE_READING_SCHEMA, None, max_files_per_trigger, fmt)
+    # A batch only tells which days to compute, and Spark reads all columns of a batch that its stream selects.
+    days = silver.select(READ_DAY)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         refresh_days(batch.sparkSession, batch, silver_path, gold_path, fmt)
 
-    return _trigger(silver.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), available_now).start()
+    return _trigger(days.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), available_now).start()

@@ -104,6 +104,38 @@ def test_streams_over_bronze_in_batches(spark, odd, scratch):
         assert not compare.diff(compare.rows_of_spark(read_table(spark, path, "orc")), compare.duckdb_rows(odd, reference_sql(name)))
 
 
+def test_daily_figures_read_only_the_day_of_new_readings(spark, odd, scratch, monkeypatch):
+    silver, batches = f"{scratch}/silver", []
+    readings = spark.read.parquet(f"{odd}/well_readings.parquet").withColumn(tstream.READ_DAY, F.to_date("read_at"))
+    readings.write.partitionBy(tstream.READ_DAY).parquet(silver)
+    monkeypatch.setattr(daily_figures, "refresh_days", lambda spark, days, *_: batches.append((days.columns, days.distinct().count())))
+    run_to_end(daily_figures.start_daily_figures(spark, silver, f"{scratch}/gold", f"{scratch}/ck"))
+    assert batches == [([tstream.READ_DAY], readings.select(tstream.READ_DAY).distinct().count())]
+
+
+def test_first_daily_figures_are_built_without_a_list_of_days(spark, scratch):
+    # Made-up readings; the second day has none with a measure, and one reading has no day and counts nowhere.
+    day = lambda n: dt.date(2026, 1, n)
+    rows = [(1, "a", 2.0, day(1)), (2, "b", 4.0, day(1)), (3, None, None, day(2)), (4, "a", 5.0, None)]
+    silver, gold = f"{scratch}/silver", f"{scratch}/gold"
+
+    def store(rows):
+        readings = spark.createDataFrame(rows, f"reading_id long, well_id string, pressure_bar double, {tstream.READ_DAY} date")
+        readings.write.mode("append").partitionBy(tstream.READ_DAY).parquet(silver)
+        return readings
+
+    def figures():
+        return {r["day"]: (r["readings"], r["wells"], r["avg_pressure_bar"]) for r in read_table(spark, gold).collect()}
+
+    store(rows)
+    unreadable = spark.range(1).select(F.raise_error(F.lit("the days were read")).cast("date").alias(tstream.READ_DAY))
+    daily_figures.refresh_days(spark, unreadable, silver, gold)
+    first = {day(1): (2, 2, 3.0), day(2): (1, 0, None)}
+    assert figures() == first
+    daily_figures.refresh_days(spark, store([(5, "a", 9.0, day(1))]), silver, gold)
+    assert figures() == {**first, day(1): (3, 2, 5.0)}
+
+
 def test_quantiles_of_any_period_are_within_one_percent(spark, odd):
     readings = spark.read.parquet(f"{odd}/well_readings.parquet")
     summaries = pressure.pressure_summaries(readings)
